@@ -58,3 +58,17 @@ def stable_folder(spark: SparkSession, name: str, key: str) -> str:
     """
     digest = uuid.uuid5(uuid.NAMESPACE_URL, key).hex[:16]
     return f"{storage_root(spark)}/gaugecast/{name}-{digest}"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write (its ``_SUCCESS`` marker) is at ``path``."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast import session
+
 from gaugecast.sources import catalog
 from gaugecast.sources.tables import GAUGE_READINGS, READING_COLUMNS
 
@@ -149,13 +151,6 @@ def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64("reading_id"), F.lit(buckets)).cast("int"))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(GAUGE_READINGS + ", bucket int").parquet(path).select(*READING_COLUMNS)
 
@@ -172,7 +167,7 @@ def merge_into_store(
     order-free: the latest revision wins whatever the grouping of batches.
     """
     incoming = _with_bucket(current_versions(batch.select(*READING_COLUMNS)), buckets)
-    if _table_exists(spark, path):
+    if session.table_exists(spark, path):
         touched = incoming.select("bucket").distinct()
         stored = spark.read.schema(GAUGE_READINGS + ", bucket int").parquet(path)
         stored = stored.join(touched, "bucket", "left_semi")
