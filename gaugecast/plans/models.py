@@ -201,10 +201,9 @@ class ModelSet:
         each site's model scores only its own partition.
         """
         out = session.run_folder(self.spark, name)
-        rows.select(*dict.fromkeys(["site_id"] + keep + ["features"])).write.mode("overwrite").partitionBy(
-            "site_id"
-        ).parquet(f"{out}/inputs")
-        staged = self.spark.read.parquet(f"{out}/inputs").withMetadata(
+        picked = rows.select(*dict.fromkeys(["site_id"] + keep + ["features"]))
+        picked.write.mode("overwrite").partitionBy("site_id").parquet(f"{out}/inputs")
+        staged = self.spark.read.schema(picked.schema).parquet(f"{out}/inputs").withMetadata(
             "features", M.vector_metadata(M.input_names(self.include_hours_ahead))
         )
         present = {r["site_id"] for r in staged.select("site_id").distinct().collect()}
@@ -221,12 +220,13 @@ class ModelSet:
             list(pool.map(run, sites))
         if not sites:
             schema = staged.drop("features").schema
-            empty = self.spark.createDataFrame([], schema.simpleString())
+            empty = self.spark.createDataFrame([], schema)
             return empty.select(
                 "site_id", *keep, *[F.lit(None).cast("double").alias(p) for p in ("p_poor", "p_fair", "p_good")],
                 F.lit(None).cast("int").alias("prediction"),
             )
-        return self.spark.read.parquet(f"{out}/scored")
+        scored = self.spark.read.parquet(f"{out}/scored")
+        return scored.withColumn("site_id", F.col("site_id").cast("long"))
 
 
 # ------------------------------------------------------------------ jobs

@@ -147,7 +147,7 @@ def arrival_delays(readings: DataFrame, threshold_seconds: int = 3600) -> DataFr
 # ---------------------------------------------------------------- stored table
 
 
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64("reading_id"), F.lit(buckets)).cast("int"))
 
 
@@ -166,12 +166,12 @@ def merge_into_store(
     batch and its buckets rather than the whole table.  Merging is idempotent and
     order-free: the latest revision wins whatever the grouping of batches.
     """
-    incoming = _with_bucket(current_versions(batch.select(*READING_COLUMNS)), buckets)
+    incoming = with_bucket(current_versions(batch.select(*READING_COLUMNS)), buckets)
     if session.table_exists(spark, path):
         touched = incoming.select("bucket").distinct()
         stored = spark.read.schema(GAUGE_READINGS + ", bucket int").parquet(path)
         stored = stored.join(touched, "bucket", "left_semi")
-        combined = _with_bucket(
+        combined = with_bucket(
             current_versions(stored.select(*READING_COLUMNS).unionByName(incoming.select(*READING_COLUMNS))),
             buckets,
         )
