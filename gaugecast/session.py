@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -72,3 +72,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created itself (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions of ``path`` that ``rows`` holds, leaving the others.
+
+    ``rows`` is usually computed from the partitions it replaces, so it is first
+    written to a fresh staging folder; the dynamic partition overwrite then
+    reads only the staged copy, never the files it is replacing.
+    """
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    rows.write.mode("overwrite").partitionBy(partition).parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    (
+        staged.repartition(partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(path)
+    )
+    remove_own_folder(spark, staging)

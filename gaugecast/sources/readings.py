@@ -167,7 +167,7 @@ def merge_into_store(
     order-free: the latest revision wins whatever the grouping of batches.
     """
     incoming = with_bucket(current_versions(batch.select(*READING_COLUMNS)), buckets)
-    if session.table_exists(spark, path):
+    if session.path_exists(spark, path):
         touched = incoming.select("bucket").distinct()
         stored = spark.read.schema(GAUGE_READINGS + ", bucket int").parquet(path)
         stored = stored.join(touched, "bucket", "left_semi")
@@ -177,10 +177,4 @@ def merge_into_store(
         )
     else:
         combined = incoming
-    (
-        combined.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    session.replace_partitions(spark, combined, path, "bucket")
