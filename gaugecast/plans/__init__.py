@@ -1,0 +1,27 @@
+"""Jobs of the pipeline, each a function of ``(spark, data_dir, ...)``.
+
+Some jobs have a reference statement in SQL beside them (``<job>.sql``),
+written independently of the Spark code over the landed tables as views.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+REFERENCE_SQL = [
+    "pivot_readings",
+    "duplicate_cells",
+    "late_arrivals",
+    "station_catalog",
+    "exact_time_lag",
+    "rolling_temp",
+    "read_forecast",
+    "decode_probabilities",
+    "high_water_alert",
+    "daylight_filter",
+]
+
+
+def reference_sql(name: str) -> str:
+    """The SQL text that states what job ``name`` returns."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
