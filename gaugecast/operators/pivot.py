@@ -2,7 +2,9 @@
 
 The pivot is a single aggregation keyed by ``(site_id, ts)``: each sensor column
 takes the value with the smallest arrival ``seq`` among that code's readings,
-expressed as ``min_by`` over a ``seq`` that is NULL for other codes.  The key is
+expressed as ``min_by`` over a ``seq`` that is NULL for other codes.  ``seq``
+is the arrival number of a landed version, so it orders the readings without
+ties, and a plain ``long`` ordering keeps the aggregation hash-based.  The key is
 fine-grained, so a site that delivers many overlapping series only makes its
 cells wider, not its tasks longer; partial aggregation folds the copies before
 the shuffle.
@@ -21,10 +23,7 @@ COLUMN_CODES = {column: code for code, column in SENSOR_CODES.items()}
 def pivot_readings(usable: DataFrame) -> DataFrame:
     """``site_id, ts`` and the five sensor columns from usable long readings."""
     aggs = [
-        F.min_by(
-            "value",
-            F.when(F.col("parameter_code") == F.lit(COLUMN_CODES[column]), F.struct("seq", "reading_id")),
-        ).alias(column)
+        F.min_by("value", F.when(F.col("parameter_code") == F.lit(COLUMN_CODES[column]), F.col("seq"))).alias(column)
         for column in SENSOR_COLUMNS
     ]
     return usable.groupBy("site_id", "ts").agg(*aggs)

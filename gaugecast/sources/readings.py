@@ -83,8 +83,9 @@ def usable_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
     Returns ``reading_id, site_id, ts, parameter_code, value, seq``.
     """
     listing = sites.select("site_id", F.col("parameter_codes").alias("_codes"))
+    needed = readings.select("reading_id", "site_id", "ts", "parameter_code", "value", "seq", "revised_at")
     return (
-        current_versions(readings)
+        current_versions(needed)
         .where(F.col("parameter_code").isin(*catalog.SENSOR_CODES) & ~value_missing(F.col("value")))
         .join(listing, "site_id")
         .where(F.array_contains(F.col("_codes"), F.col("parameter_code")))
