@@ -10,7 +10,8 @@ large share of all rows, which would put it in a single task.  Instead:
   within its series, computed from per-bucket counts, then run over
   ``(key, index chunk)`` partitions with a margin of ``max_offset`` rows;
 * the unbounded as-of look-up to hourly weather is an equi-join on
-  ``(key, hour)`` against weather intervals exploded to the hours they cover.
+  ``(key, hour)`` against weather intervals exploded to the hours they cover,
+  plus a one-row-per-series join for times after the last weather row.
 
 All results are exact and do not depend on bucket or chunk sizes.
 """
@@ -163,38 +164,41 @@ def asof_join(
     is not NULL.  ``right`` must be unique on ``(key, ts)``.
 
     The right side is filled forward once per series (its size is bounded by the
-    hours in the series, not by the readings), each filled row becomes the
-    interval up to the next right row, and the intervals are exploded to the
-    hour buckets they cover.  The left side then joins on ``(key, bucket)`` with
-    a range condition that matches exactly one interval per row.
+    hours in the series, not by the readings).  Each filled row but the last
+    becomes the interval up to the next right row, exploded to the hour buckets
+    it covers; left rows join those on ``(key, bucket)`` with a range condition
+    matching at most one interval.  Left rows at or after a series' last right
+    row take that row instead, from a table of one row per series.  The left
+    side is read once.
     """
     w = Window.partitionBy(key).orderBy(ts)
-    filled = right.select(key, ts, *carry_forward(value_cols, w)).withColumn(
-        "_next", F.lead(ts).over(w)
-    )
-    ends = left.groupBy(key).agg(F.max(ts).alias("_end"))
-    last_us = F.coalesce(micros("_next") - F.lit(1), micros("_end"))
+    filled = right.select(key, ts, *carry_forward(value_cols, w)).withColumn("_next", F.lead(ts).over(w))
     b0 = F.floor(micros(ts) / F.lit(bucket_us))
-    b1 = F.floor(last_us / F.lit(bucket_us))
-    spans = (
-        filled.join(ends, key)
-        .where(last_us >= micros(ts))
-        .select(
-            F.col(key).alias("_rk"),
-            F.explode(F.sequence(b0, b1)).alias("_rb"),
-            F.col(ts).alias("_rts"),
-            F.col("_next").alias("_rnext"),
-            *value_cols,
-        )
+    b1 = F.floor((micros("_next") - F.lit(1)) / F.lit(bucket_us))
+    spans = filled.where(F.col("_next").isNotNull()).select(
+        F.col(key).alias("_rk"),
+        F.explode(F.sequence(b0, b1)).alias("_rb"),
+        F.col(ts).alias("_rts"),
+        F.col("_next").alias("_rnext"),
+        *[F.col(c).alias(f"_s_{c}") for c in value_cols],
+    )
+    last = filled.where(F.col("_next").isNull()).select(
+        F.col(key).alias("_lk"), F.col(ts).alias("_lts"), *[F.col(c).alias(f"_l_{c}") for c in value_cols]
     )
     probe = left.withColumn("_lb", F.floor(micros(ts) / F.lit(bucket_us)))
     cond = (
         (probe[key] == spans["_rk"])
         & (probe["_lb"] == spans["_rb"])
         & (spans["_rts"] <= probe[ts])
-        & (spans["_rnext"].isNull() | (probe[ts] < spans["_rnext"]))
+        & (probe[ts] < spans["_rnext"])
+    )
+    joined = probe.join(spans, cond, "left").join(last, probe[key] == last["_lk"], "left")
+    after_last = F.col("_lts").isNotNull() & (F.col(ts) >= F.col("_lts"))
+    out = joined.select(
+        *[F.col(c) for c in left.columns],
+        *[F.when(after_last, F.col(f"_l_{c}")).otherwise(F.col(f"_s_{c}")).alias(c) for c in value_cols],
     )
-    return probe.join(spans, cond, "left").drop("_lb", "_rk", "_rb", "_rts", "_rnext")
+    return out
 
 
 def latest_values(df: DataFrame, key: str, ts: str, value_cols: list[str], ts_alias: str) -> DataFrame:
