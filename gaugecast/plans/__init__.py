@@ -19,6 +19,10 @@ REFERENCE_SQL = [
     "decode_probabilities",
     "high_water_alert",
     "daylight_filter",
+    "label_sites",
+    "encode_condition",
+    "horizon_dataset",
+    "accuracy",
 ]
 
 
