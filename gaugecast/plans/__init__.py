@@ -23,6 +23,12 @@ REFERENCE_SQL = [
     "encode_condition",
     "horizon_dataset",
     "accuracy",
+    "time_split",
+    "balanced_weights",
+    "confusion_matrix",
+    "accuracy_by_horizon",
+    "macro_f1",
+    "class_balance",
 ]
 
 
