@@ -38,13 +38,21 @@ class Inputs:
     """The landed tables of ``data_dir`` and the frames derived from them.
 
     ``readings`` may be replaced, for example by the rows known at a given time
-    or by a stored current-state table.
+    or by a stored current-state table (``readings_are_current``), whose rows
+    need no version dedupe and may be cut by time before the pivot.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, readings_df: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        readings_df: DataFrame | None = None,
+        readings_are_current: bool = False,
+    ):
         self.spark = session.prepare(spark)
         self.data_dir = data_dir
         self._readings = readings_df
+        self.readings_are_current = readings_are_current
 
     def table(self, name: str) -> DataFrame:
         return tables.load(self.spark, self.data_dir, name)
@@ -75,7 +83,7 @@ class Inputs:
 
     @cached_property
     def usable(self) -> DataFrame:
-        return readings.usable_readings(self.readings, self.sites)
+        return readings.usable_readings(self.readings, self.sites, self.readings_are_current)
 
     @cached_property
     def grid(self) -> DataFrame:

@@ -52,6 +52,11 @@ def known_inputs(spark: SparkSession, data_dir: str, as_of: str | None) -> tuple
 
 
 def window_rows(inp: Inputs, as_of: str) -> DataFrame:
+    if inp.readings_are_current:
+        # One version per record: the window can be cut before the pivot, and
+        # the time filter reaches the parquet scan of the stored table.
+        cut = Inputs(inp.spark, inp.data_dir, inp.readings.where(in_live_window(F.col("ts"), as_of)), True)
+        return cut.grid.select(*GRID_COLUMNS)
     return inp.grid.where(in_live_window(F.col("ts"), as_of)).select(*GRID_COLUMNS)
 
 

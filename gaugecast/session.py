@@ -81,19 +81,24 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition: str) -> None:
+def replace_partitions(
+    spark: SparkSession, rows: DataFrame, path: str, partition: str, sort_by: tuple[str, ...] = ()
+) -> None:
     """Replace the partitions of ``path`` that ``rows`` holds, leaving the others.
 
     ``rows`` is usually computed from the partitions it replaces, so it is first
     written to a fresh staging folder; the dynamic partition overwrite then
-    reads only the staged copy, never the files it is replacing.
+    reads only the staged copy, never the files it is replacing.  Files are
+    sorted by ``sort_by`` so range filters skip row groups.
     """
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     rows.write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
+    staged = staged.repartition(partition)
+    if sort_by:
+        staged = staged.sortWithinPartitions(*sort_by)
     (
-        staged.repartition(partition)
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)

@@ -77,15 +77,17 @@ def validate(readings: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def usable_readings(readings: DataFrame, sites: DataFrame) -> DataFrame:
+def usable_readings(readings: DataFrame, sites: DataFrame, already_current: bool = False) -> DataFrame:
     """Current versions of known sites, listed sensor codes and present values.
 
+    ``already_current`` says the rows are one version per record already (a
+    current-state table), so the version dedupe and its shuffle are skipped.
     Returns ``reading_id, site_id, ts, parameter_code, value, seq``.
     """
     listing = sites.select("site_id", F.col("parameter_codes").alias("_codes"))
     needed = readings.select("reading_id", "site_id", "ts", "parameter_code", "value", "seq", "revised_at")
     return (
-        current_versions(needed)
+        (needed if already_current else current_versions(needed))
         .where(F.col("parameter_code").isin(*catalog.SENSOR_CODES) & ~value_missing(F.col("value")))
         .join(listing, "site_id")
         .where(F.array_contains(F.col("_codes"), F.col("parameter_code")))
@@ -178,4 +180,4 @@ def merge_into_store(
         )
     else:
         combined = incoming
-    session.replace_partitions(spark, combined, path, "bucket")
+    session.replace_partitions(spark, combined, path, "bucket", sort_by=("ts",))
