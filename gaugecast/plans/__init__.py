@@ -29,6 +29,9 @@ REFERENCE_SQL = [
     "accuracy_by_horizon",
     "macro_f1",
     "class_balance",
+    "validate_readings",
+    "season",
+    "time_of_day",
 ]
 
 

@@ -71,7 +71,8 @@ def failure_reason() -> Column:
 
 def validate(readings: DataFrame, sites: DataFrame) -> DataFrame:
     """Current versions that cannot feed the wide grid, each with its first failing reason."""
-    checked = with_site_listing(current_versions(readings), sites).withColumn("reason", failure_reason())
+    needed = readings.select("reading_id", "revised_at", "seq", "site_id", "parameter_code", "ts", "value")
+    checked = with_site_listing(current_versions(needed), sites).withColumn("reason", failure_reason())
     return checked.where(F.col("reason").isNotNull()).select(
         "reading_id", "revised_at", "site_id", "parameter_code", "ts", "reason"
     )
