@@ -14,6 +14,7 @@ from gaugecast.functions import calendar, rubric
 from gaugecast.functions.numeric import round_half_even
 from gaugecast.operators import features as feat
 from gaugecast.operators import labels, pivot, timeseries
+from gaugecast.plans import live
 from gaugecast.plans.inputs import GRID_COLUMNS, LABELLED_COLUMNS, LABELLED_SCHEMA, Inputs
 from gaugecast.sources import catalog, readings, weather
 from gaugecast.sources.catalog import SENSOR_COLUMNS
@@ -106,13 +107,7 @@ def scan_weather_history(
 
 def scan_weather_forecast(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return weather.scan_weather_forecast(inp.payloads, as_of or latest_observation(inp))
-
-
-def latest_observation(inp: Inputs) -> str:
-    """The latest observation time in the readings, used as "now" when none is given."""
-    row = inp.readings.agg(F.max("ts").alias("t")).first()
-    return row["t"].strftime("%Y-%m-%d %H:%M:%S.%f")
+    return weather.scan_weather_forecast(inp.payloads, as_of or live.default_as_of(inp))
 
 
 # ------------------------------------------------------------------ features
