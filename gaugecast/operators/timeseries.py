@@ -115,10 +115,11 @@ def with_row_index(
 
 
 def with_row_margin(
-    df: DataFrame, key: str, index: str, max_offset: int, chunk_rows: int = DEFAULT_CHUNK_ROWS
+    df: DataFrame, key: str, index: str, max_offset: int, chunk_rows: int | None = None
 ) -> DataFrame:
     """Adds ``_chunk`` and ``_core``; the first ``max_offset`` rows of a chunk are
-    repeated at the end of the previous chunk as margin rows."""
+    repeated at the end of the previous chunk as margin rows, for look-aheads."""
+    chunk_rows = chunk_rows or DEFAULT_CHUNK_ROWS
     if max_offset > chunk_rows:
         raise ValueError("chunk must hold at least max_offset rows")
     i = F.col(index)
@@ -210,3 +211,49 @@ def latest_values(df: DataFrame, key: str, ts: str, value_cols: list[str], ts_al
         F.max_by(c, F.when(F.col(c).isNotNull(), F.col(ts))).alias(c) for c in value_cols
     ]
     return df.groupBy(key).agg(*aggs)
+
+
+def runs(df: DataFrame, key: str, ts: str, value: str, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Maximal runs of consecutive rows (in ``ts`` order) with an equal ``value``.
+
+    Returns ``key, run_start, run_end, value, rows``.  A run ends wherever the
+    next row's value differs (NULL counts as a value of its own) or the series
+    ends; the look-ahead runs over ``(key, index chunk)`` partitions with a
+    one-row margin.  Each row's run number is the count of run ends before it,
+    from per-bucket sums prefix-summed over buckets, so no window spans a whole
+    series.
+    """
+    indexed = with_row_index(df.select(key, ts, value), key, ts, bucket_us)
+    m = with_row_margin(indexed, key, "row_index", 1)
+    w = chunk_window(key, "row_index")
+    ends = F.lead("row_index", 1).over(w).isNull() | ~F.lead(value, 1).over(w).eqNullSafe(F.col(value))
+    flagged = keep_core_chunk(
+        m.select(key, ts, value, "row_index", ends.cast("int").alias("_end"), "_chunk", "_core")
+    )
+    bucketed = flagged.withColumn("_b", F.floor(micros(ts) / F.lit(bucket_us)))
+    per_bucket = bucketed.groupBy(key, "_b").agg(F.sum("_end").alias("_s"))
+    offsets = per_bucket.select(
+        key,
+        "_b",
+        F.coalesce(
+            F.sum("_s").over(Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    ends_before = F.coalesce(
+        F.sum("_end").over(Window.partitionBy(key, "_b").orderBy(micros(ts)).rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    numbered = bucketed.withColumn("_within", ends_before).join(offsets, [key, "_b"])
+    run_id = F.col("_off") + F.col("_within")
+    return (
+        numbered.withColumn("_run", run_id)
+        .groupBy(key, "_run")
+        .agg(
+            F.min(ts).alias("run_start"),
+            F.max(ts).alias("run_end"),
+            F.first(value).alias(value),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        .drop("_run")
+    )

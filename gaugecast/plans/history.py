@@ -396,6 +396,18 @@ def high_water_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def condition_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, every spell of consecutive labelled rows with one condition: start, end, rows.
+
+    Answers how long Good, Fair and Poor spells last, the persistence a
+    forecast has to beat.
+    """
+    lab = Inputs(spark, data_dir).labelled.select("site_id", "ts", "condition")
+    return timeseries.runs(lab, "site_id", "ts", "condition").select(
+        "site_id", "run_start", "run_end", "condition", "rows"
+    )
+
+
 def sensor_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate 5/25/50/75/95th percentiles per site and sensor, from mergeable sketches."""
     grid = Inputs(spark, data_dir).grid

@@ -121,3 +121,30 @@ def test_asof_join_takes_latest_non_null_per_column(spark):
         wa = next((r[2] for r in reversed(cands) if r[2] is not None), None)
         wb = next((r[3] for r in reversed(cands) if r[3] is not None), None)
         assert (a, b) == (wa, wb)
+
+
+@pytest.mark.parametrize("bucket_hours, chunk_rows", [(3, 7), (24 * 7, 50), (24 * 7, 8192)])
+def test_runs_match_brute_force(spark, bucket_hours, chunk_rows, monkeypatch):
+    monkeypatch.setattr(ts_ops, "DEFAULT_CHUNK_ROWS", chunk_rows)
+    rng = random.Random(21)
+    rows = []
+    for s in (1, 2):
+        t = T0
+        for _ in range(300):
+            t += dt.timedelta(minutes=15 * rng.choice([1, 1, 2, 7]))
+            rows.append((s, t, rng.choice(["Good", "Good", "Good", "Fair", "Poor", None])))
+    rows.append((3, T0, "Good"))
+    df = spark.createDataFrame(rows, "site_id bigint, ts timestamp, condition string")
+    got = sorted(
+        (r["site_id"], r["run_start"], r["run_end"], r["condition"], r["rows"])
+        for r in ts_ops.runs(df, "site_id", "ts", "condition", bucket_us=bucket_hours * ts_ops.HOUR_US).collect()
+    )
+    want = []
+    for s in (1, 2, 3):
+        ser = sorted((t, c) for s2, t, c in rows if s2 == s)
+        start = 0
+        for i in range(1, len(ser) + 1):
+            if i == len(ser) or ser[i][1] != ser[start][1]:
+                want.append((s, ser[start][0], ser[i - 1][0], ser[start][1], i - start))
+                start = i
+    assert got == sorted(want, key=lambda x: (x[0], x[1]))
