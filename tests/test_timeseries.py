@@ -21,7 +21,7 @@ T0 = dt.datetime(2025, 3, 1, 0, 0)
 
 
 def _series(seed=7, sites=(1, 2), n=160):
-    """Irregular 15-minute series with gaps, NULLs and one lone site."""
+    """Made-up irregular 15-minute series with gaps, NULLs and one lone site."""
     rng = random.Random(seed)
     rows = []
     for s in sites:
