@@ -9,6 +9,8 @@ site delivers a large share of all rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,21 +166,45 @@ def merge_into_store(
 ) -> None:
     """Merge a batch of landed rows into the current-state table at ``path``.
 
-    The table is partitioned by a hash bucket of ``reading_id``.  Only the buckets
-    the batch touches are read, re-resolved to their latest versions and
-    rewritten with dynamic partition overwrite, so a merge costs the size of the
-    batch and its buckets rather than the whole table.  Merging is idempotent and
-    order-free: the latest revision wins whatever the grouping of batches.
+    The table is partitioned by a hash bucket of ``reading_id`` and holds one
+    version per record.  The batch is reduced to its latest versions and
+    compared with the stored versions (a scan of four key columns only):
+
+    * records never stored before are appended to their buckets;
+    * records whose batch version is newer replace the stored one, which
+      rewrites only the buckets holding such records (staged first, so no job
+      overwrites files it is reading);
+    * older or equal versions change nothing.
+
+    Merging is idempotent and order-free: replaying a batch, or landing an
+    older version after a newer one, leaves the table as it was.
     """
     incoming = with_bucket(current_versions(batch.select(*READING_COLUMNS)), buckets)
-    if session.path_exists(spark, path):
-        touched = incoming.select("bucket").distinct()
-        stored = spark.read.schema(GAUGE_READINGS + ", bucket int").parquet(path)
-        stored = stored.join(touched, "bucket", "left_semi")
-        combined = with_bucket(
-            current_versions(stored.select(*READING_COLUMNS).unionByName(incoming.select(*READING_COLUMNS))),
-            buckets,
+    if not session.path_exists(spark, path):
+        session.replace_partitions(spark, incoming, path, "bucket", sort_by=("ts",))
+        return
+    run = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    stored_keys = spark.read.schema(GAUGE_READINGS + ", bucket int").parquet(path).select(
+        "reading_id", F.col("revised_at").alias("_rev"), F.col("seq").alias("_seq")
+    )
+    compared = incoming.join(stored_keys, "reading_id", "left").withColumn(
+        "_action",
+        F.when(F.col("_rev").isNull(), F.lit("new"))
+        .when(F.struct("revised_at", "seq") > F.struct("_rev", "_seq"), F.lit("newer"))
+        .otherwise(F.lit("stale")),
+    )
+    compared.where(F.col("_action") != "stale").drop("_rev", "_seq").write.parquet(run)
+    staged = spark.read.schema(GAUGE_READINGS + ", bucket int, _action string").parquet(run)
+    newer = staged.where(F.col("_action") == "newer").drop("_action")
+    touched = newer.select("bucket").distinct()
+    if touched.limit(1).count() > 0:
+        kept = (
+            spark.read.schema(GAUGE_READINGS + ", bucket int")
+            .parquet(path)
+            .join(touched, "bucket", "left_semi")
+            .join(newer.select("reading_id"), "reading_id", "left_anti")
         )
-    else:
-        combined = incoming
-    session.replace_partitions(spark, combined, path, "bucket", sort_by=("ts",))
+        session.replace_partitions(spark, kept.unionByName(newer), path, "bucket", sort_by=("ts",))
+    fresh = staged.where(F.col("_action") == "new").drop("_action")
+    fresh.repartition("bucket").sortWithinPartitions("ts").write.mode("append").partitionBy("bucket").parquet(path)
+    session.remove_own_folder(spark, run)
