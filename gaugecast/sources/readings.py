@@ -185,9 +185,10 @@ def merge_into_store(
         return
     run = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     stored_keys = spark.read.schema(GAUGE_READINGS + ", bucket int").parquet(path).select(
-        "reading_id", F.col("revised_at").alias("_rev"), F.col("seq").alias("_seq")
+        "bucket", "reading_id", F.col("revised_at").alias("_rev"), F.col("seq").alias("_seq")
     )
-    compared = incoming.join(stored_keys, "reading_id", "left").withColumn(
+    # Joining on the bucket too lets dynamic partition pruning skip buckets the batch misses.
+    compared = incoming.join(stored_keys, ["bucket", "reading_id"], "left").withColumn(
         "_action",
         F.when(F.col("_rev").isNull(), F.lit("new"))
         .when(F.struct("revised_at", "seq") > F.struct("_rev", "_seq"), F.lit("newer"))
