@@ -14,8 +14,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import OneVsRestModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gaugecast import session
 from gaugecast.ml import metrics
@@ -31,6 +33,17 @@ from gaugecast.sources.weather import WEATHER_COLUMNS
 
 INPUT_COLUMNS = ["site_id", "ts"] + SENSOR_COLUMNS + WEATHER_COLUMNS + feat.FEATURE_COLUMNS
 STORED_INPUTS = ["site_id", "split", "ts", "hours_ahead", "label", "target_ts", "features"]
+STORED_SCHEMA = T.StructType(
+    [
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("hours_ahead", T.IntegerType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("target_ts", T.TimestampType()),
+        T.StructField("features", VectorUDT()),
+        T.StructField("site_id", T.LongType()),
+        T.StructField("split", T.StringType()),
+    ]
+)
 HOLDOUT_SCHEMA = (
     "site_id bigint, ts timestamp, hours_ahead int, label int, prediction int, "
     "p_poor double, p_fair double, p_good double"
@@ -81,12 +94,30 @@ class ModelSet:
     # ---------------------------------------------------------------- inputs
 
     def stored_inputs(self) -> DataFrame:
-        df = self.spark.read.parquet(self.path("inputs")).select(*STORED_INPUTS)
+        df = self.spark.read.schema(STORED_SCHEMA).parquet(self.path("inputs")).select(*STORED_INPUTS)
         names = M.input_names(self.include_hours_ahead)
         return df.withMetadata("features", M.vector_metadata(names))
 
+    def eligible_sites(self, inp: Inputs) -> DataFrame:
+        """Sites with at least one training and one test row, from row positions alone.
+
+        A labelled row yields horizon rows when the row ``4 * h`` places later
+        exists for the smallest wanted ``h``; no expansion is needed to tell.
+        """
+        idx = horizons.indexed(inp.labelled.select("site_id", "ts"))
+        sizes = idx.groupBy("site_id").agg(F.count(F.lit(1)).alias("_n"))
+        first_h = min(self.hours) if self.hours else 1
+        has_target = F.col("row_index") + F.lit(horizons.ROWS_PER_HOUR * first_h) <= F.col("_n") - 1
+        is_test = horizons.split_of(F.col("ts"), self.test_start) == "test"
+        per_site = idx.join(sizes, "site_id").groupBy("site_id").agg(
+            F.count(F.when(has_target & ~is_test, 1)).alias("_train"),
+            F.count(F.when(has_target & is_test, 1)).alias("_test"),
+        )
+        return per_site.where((F.col("_train") > 0) & (F.col("_test") > 0)).select("site_id")
+
     def build_inputs(self, inp: Inputs) -> None:
-        rows = training.horizon_rows(inp, INPUT_COLUMNS, self.hours)
+        labelled = training.labelled_with_class(inp).join(self.eligible_sites(inp), "site_id", "left_semi")
+        rows = horizons.expand(horizons.indexed(labelled), INPUT_COLUMNS, hours=self.hours)
         spec = training.spec_frame(inp, self.test_start)
         rows = training.with_spec(rows, spec, inp.site_info.select("site_id", "rubric"))
         rows = M.with_vector(rows, self.include_hours_ahead)
