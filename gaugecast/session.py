@@ -30,14 +30,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def storage_root(spark: SparkSession) -> str:
-    """Return the shared folder named by the session's checkpoint setting."""
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """Return the shared folder named by the session's checkpoint setting.
+
+    The setting comes first because the folder that Spark derives from it carries a new
+    id in each application, while stored models and tables must be found again later.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
