@@ -28,6 +28,6 @@ def committed(path: str) -> Iterator:
     store.create_dir(folder, recursive=True)
     task = TaskContext.get()
     temporary = f"{folder}/_temporary-{name}-{task.taskAttemptId() if task else 0}"
-    with store.open_output_stream(temporary) as stream:
+    with store.open_output_stream(temporary, compression=None) as stream:
         yield stream
     store.move(temporary, path)
