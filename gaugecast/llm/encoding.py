@@ -17,8 +17,8 @@ import pyarrow as pa
 
 from gaugecast.llm.words import SEPARATOR, TextBlock, per_group
 
-BATCH_BYTES = 8 << 20
-CACHED_UNITS = 3 << 19  # some 300 MB
+BATCH_BYTES = 4 << 20
+CACHED_UNITS = 1 << 20  # some 200 MB
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
