@@ -7,9 +7,10 @@ equal to their weighted Jaccard similarity.  Samples are banded: documents that
 a whole band are candidates, and exact similarities decide.
 
 Documents with the same words are one text from the start, so a thousand copies cost as
-much as one.  A band's members are first compared with one of them.  Only those that
-this leaves outside the band's largest circle are then compared with its other members,
-so large groups of copies take one comparison each and no link is given up.
+much as one.  A band's members are compared with its most central text, the one that
+shares most bands with others; those not linked to it go on to the next round with a
+new centre, until a round finds no more links.  So each round takes one comparison a
+member at most, however large a group of copies is, and never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -241,28 +242,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = rows.join(firsts.withColumnsRenamed({"node": "_n", "check": "_c"}), (F.col("node") == F.col("_n")) & (F.col("check") == F.col("_c")) & (F.col("doc_id") == F.col("first")))
     distinct = distinct.dropDuplicates(["node", "check"])
     banded = stored(distinct.select("node", F.explode("bands").alias("band")), "bands")
-    hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
-    members = stored(banded.join(hubs, "band"), "candidates")
+    crowds = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = banded.join(crowds, "band")
+    degrees = members.groupBy("node").agg(F.sum("size").alias("degree"))
+    members = stored(members.select("band", "node").join(degrees, "node"), "candidates")
     samples = distinct.join(members.select(F.col("node").alias("_m")).distinct(), F.col("node") == F.col("_m"), "left_semi")
     samples = stored(samples.select("node", "doc_id", "samples"), "candidate-samples")
     texts = docs.join(samples.select(F.col("doc_id").alias("_id"), "node"), F.col("doc_id") == F.col("_id"))
     texts = stored(texts.dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
 
-    # Each text meets the hub that it agrees with most; then what is still apart in a band meets.
-    to_hub = _agreeing(members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), samples)
-    to_hub = to_hub.groupBy("a").agg(F.max_by("b", F.struct("agreement", "b")).alias("b"))
-    links = stored(similar(to_hub, texts, rare), "similar")
-    circles = connected(links).withColumnRenamed("node", "_node")
-    placed = members.join(circles, F.col("node") == F.col("_node"), "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    sizes = placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
-    placed = stored(placed.join(main, "band"), "placed")
-    apart = placed.where("root != main").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    others = placed.select(F.col("band").alias("_band"), F.col("node").alias("b"), F.col("root").alias("root_b"), (F.col("root") == F.col("main")).alias("central"))
-    meets = (F.col("band") == F.col("_band")) & (F.col("root_a") != F.col("root_b")) & (F.col("central") | (F.col("a") < F.col("b")))
-    rest = apart.join(others, meets).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = similar(_agreeing(rest, samples).select("a", "b"), texts, rare)
-    groups = connected(links.unionByName(more)).withColumnRenamed("node", "_node")
+    # In each round a band's texts meet its most central one, and leave once linked to it.
+    links, found = None, True
+    while found:
+        hubs = members.groupBy("band").agg(F.max(F.struct("degree", "node"))["node"].alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        members = stored(members.join(hubs, "band").where("node != hub"), "candidates")
+        pairs = members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+        new = stored(similar(_agreeing(pairs, samples).select("a", "b"), texts, rare), "similar")
+        found = not new.isEmpty()
+        links = new if links is None else links.unionByName(new)
+        met = (F.col("node") == F.col("a")) & (F.col("hub") == F.col("b"))
+        members = members.join(new, met, "left_anti").drop("hub")
+    groups = connected(links).withColumnRenamed("node", "_node")
 
     grouped = rows.select("doc_id", "node", "check").join(groups, F.col("node") == F.col("_node"), "left")
     grouped = stored(grouped.select("doc_id", F.coalesce("root", "node").alias("root")), "grouped")

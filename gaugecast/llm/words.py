@@ -68,6 +68,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
+def span_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Hashes of byte strings that may overlap; ``seed`` gives independent ones."""
+    if not len(starts):
+        return np.empty(0, U64)
+    sums = _prefix_sums((mix(_BYTE_VALUES, seed) if seed else _BYTE_VALUES)[data])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts], seed)
+
+
 def window_hashes(values: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     """Hash of every run of ``width`` consecutive values (64-bit hashes of words, say)."""
     n = len(values) - width + 1
