@@ -9,8 +9,9 @@ a whole band are candidates, and exact similarities decide.
 Documents with the same words are one text from the start, so a thousand copies cost as
 much as one.  A band's members are compared with its most central text, the one that
 shares most bands with others; those not linked to it go on to the next round with a
-new centre, until a round finds no more links.  So each round takes one comparison a
-member at most, however large a group of copies is, and never all pairs of a group.
+new centre.  A band ends when a centre finds no more links, after two centres at least.
+So each round takes one comparison a member at most, however large a group of copies
+is, and never all pairs of a group.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast import session
-from gaugecast.llm import tables
+from gaugecast.llm import sketch, tables
 from gaugecast.llm.groups import connected
 from gaugecast.llm.words import U64, TextBlock, blocks, mix, span_hashes, window_hashes
 
@@ -32,6 +33,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4  # finds 99.8 % of pairs at 0.8, and more above
 SAMPLES = BANDS * ROWS
+LEAST_CENTRES = 2
 LIKELY = 0.5  # agreement of samples below which a pair at 0.8 is next to impossible
 
 # What the commonest shingle weighs against the rarest.  Less would push large groups of
@@ -240,7 +242,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # One row for each distinct text, under the smallest id that has it.
     firsts = rows.groupBy("node", "check").agg(F.min("doc_id").alias("first"))
     distinct = rows.join(firsts.withColumnsRenamed({"node": "_n", "check": "_c"}), (F.col("node") == F.col("_n")) & (F.col("check") == F.col("_c")) & (F.col("doc_id") == F.col("first")))
-    distinct = distinct.dropDuplicates(["node", "check"])
+    distinct = stored(distinct.dropDuplicates(["node", "check"]).select("node", "doc_id", "samples", "bands"), "distinct-texts")
     banded = stored(distinct.select("node", F.explode("bands").alias("band")), "bands")
     crowds = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = banded.join(crowds, "band")
@@ -248,12 +250,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(members.select("band", "node").join(degrees, "node"), "candidates")
     samples = distinct.join(members.select(F.col("node").alias("_m")).distinct(), F.col("node") == F.col("_m"), "left_semi")
     samples = stored(samples.select("node", "doc_id", "samples"), "candidate-samples")
-    texts = docs.join(samples.select(F.col("doc_id").alias("_id"), "node"), F.col("doc_id") == F.col("_id"))
+    wanted = sketch.membership(samples.select("doc_id"))
+
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(wanted.may_repeat(np.asarray(batch["doc_id"].fill_null(0)).view(U64))))
+
+    texts = docs.mapInArrow(some, "doc_id long, text string").join(samples.select(F.col("doc_id").alias("_id"), "node"), F.col("doc_id") == F.col("_id"))
     texts = stored(texts.dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
 
     # In each round a band's texts meet its most central one, and leave once linked to it.
-    links, found = None, True
+    links, found, centres = None, True, 0
     while found:
+        centres += 1
         hubs = members.groupBy("band").agg(F.max(F.struct("degree", "node"))["node"].alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
         members = stored(members.join(hubs, "band").where("node != hub"), "candidates")
         pairs = members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
@@ -261,6 +270,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         found = not new.isEmpty()
         links = new if links is None else links.unionByName(new)
         met = (F.col("node") == F.col("a")) & (F.col("hub") == F.col("b"))
+        if centres >= LEAST_CENTRES:  # from here on, only bands that still find links go on
+            members = members.join(members.join(new, met, "left_semi").select("band").distinct(), "band", "left_semi")
         members = members.join(new, met, "left_anti").drop("hub")
     groups = connected(links).withColumnRenamed("node", "_node")
 

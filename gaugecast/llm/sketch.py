@@ -114,3 +114,15 @@ def repeat_filter(
             flags[np.frombuffer(cells, np.uint16)] = True
             own[:] = np.packbits(flags)
     return RepeatFilter(rows.sparkSession.sparkContext.broadcast(bits), log2_cells)
+
+
+def membership(ids: DataFrame, log2_cells: int = LOG2_CELLS) -> RepeatFilter:
+    """A filter that ``may_repeat`` every id of a one-column table of longs, and few others.
+
+    It spares a shuffle of large rows when only some of them have a partner.
+    """
+
+    def twice(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        yield np.repeat(np.asarray(batch.column(0).drop_null()).view(U64), 2)
+
+    return repeat_filter(ids, twice, log2_cells)
