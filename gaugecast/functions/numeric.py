@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 def round_half_even(c: Column, places: int) -> Column:
     """Round half to even on the exact double value.
 
-    ``bround`` decides ties on the decimal form of the double, so 1.015 would
-    round up although the binary value is below the tie.  Scaling and ``rint``
-    decide on the binary value; a scaled value that is an exact tie goes to
-    the even neighbour.
+    The scaled value is itself rounded, so it can land on a tie that the exact
+    one is above or below, as 2.675 does.  Splitting the value in two parts
+    whose products are exact gives the rounding error, and its sign decides.
     """
-    scale = float(10 ** places)
-    return F.rint(c * F.lit(scale)) / F.lit(scale)
+    scale = F.lit(float(10**places))
+    wide = c * F.lit(134217729.0)  # 2**27 + 1
+    high = wide - (wide - c)
+    scaled = c * scale
+    error = (high * scale - scaled) + (c - high) * scale
+    tie = scaled - F.floor(scaled) == 0.5
+    whole = F.when(tie & (error > 0), F.ceil(scaled)).when(tie & (error < 0), F.floor(scaled)).otherwise(F.rint(scaled))
+    return whole.cast("double") / scale
 
 
 def argmax_first(values: list[Column]) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugecast import session
 from gaugecast.functions.numeric import round_half_even
 from gaugecast.ml import spec as model_spec
 from gaugecast.ml.spec import DEFAULT_TEST_START
@@ -28,8 +29,7 @@ LIVE_COLUMNS = SENSOR_COLUMNS + WEATHER_COLUMNS + feat.FEATURE_COLUMNS
 
 def default_as_of(inp: Inputs) -> str:
     """The latest observation time in the readings, used as "now" when none is given."""
-    row = inp.readings.agg(F.max("ts").alias("t")).first()
-    return row["t"].strftime("%Y-%m-%d %H:%M:%S.%f")
+    return inp.readings.agg(F.date_format(F.max("ts"), session.TIME_FORMAT)).first()[0]
 
 
 def resolve_as_of(inp: Inputs, as_of: str | None) -> str:

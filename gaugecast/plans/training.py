@@ -48,10 +48,10 @@ def with_spec(rows: DataFrame, spec: DataFrame, rubrics: DataFrame) -> DataFrame
     return rows.join(levels, "site_id").join(rubrics, "site_id")
 
 
-def persistence_rows(inp: Inputs, test_start: str) -> DataFrame:
+def persistence_rows(inp: Inputs, test_start: str, hours: list[int] | None = None) -> DataFrame:
     """Test horizon rows predicted by persistence: each row's own class as ``prediction``."""
     labelled = labelled_with_class(inp).withColumn("prediction", F.col("label"))
-    rows = horizons.expand(horizons.indexed(labelled), ["site_id", "ts", "prediction"])
+    rows = horizons.expand(horizons.indexed(labelled), ["site_id", "ts", "prediction"], hours=hours)
     return rows.where(horizons.split_of(F.col("ts"), test_start) == "test")
 
 
@@ -131,7 +131,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str, test_start: str = DEFAU
 
 
 def accuracy_by_horizon(spark: SparkSession, data_dir: str, test_start: str = DEFAULT_TEST_START) -> DataFrame:
-    return metrics.accuracy_by_horizon(persistence_rows(Inputs(spark, data_dir), test_start)).select(
+    rows = persistence_rows(Inputs(spark, data_dir), test_start, list(metrics.REPORTED_HORIZONS))
+    return metrics.accuracy_by_horizon(rows).select(
         "site_id", "hours_ahead", "rows", "accuracy"
     )
 

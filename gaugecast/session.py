@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
+# Times passed between jobs as text are written by Spark, in the session's zone.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on.
@@ -25,7 +28,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", UTC)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 

@@ -42,6 +42,17 @@ def current_versions(readings: DataFrame) -> DataFrame:
     )
 
 
+def current_values(readings: DataFrame) -> DataFrame:
+    """Current ``reading_id, site_id, ts, parameter_code, value, seq`` of every record.
+
+    Revisions never move a record to another site, time or parameter.  With those as
+    grouping keys, filters on them reach the scan before records are compared.
+    """
+    revision = F.unix_micros("revised_at")
+    latest = [F.max_by(c, revision).alias(c) for c in ("value", "seq")]
+    return readings.groupBy("reading_id", "site_id", "ts", "parameter_code").agg(*latest)
+
+
 def value_missing(c: Column) -> Column:
     return c.isNull() | F.isnan(c)
 
@@ -90,7 +101,7 @@ def usable_readings(readings: DataFrame, sites: DataFrame, already_current: bool
     listing = sites.select("site_id", F.col("parameter_codes").alias("_codes"))
     needed = readings.select("reading_id", "site_id", "ts", "parameter_code", "value", "seq", "revised_at")
     return (
-        (needed if already_current else current_versions(needed))
+        (needed if already_current else current_values(needed))
         .where(F.col("parameter_code").isin(*catalog.SENSOR_CODES) & ~value_missing(F.col("value")))
         .join(listing, "site_id")
         .where(F.array_contains(F.col("_codes"), F.col("parameter_code")))
@@ -112,7 +123,7 @@ def scan_observations(
     """
     chosen = sites if site_ids is None else sites.where(F.col("site_id").isin(*site_ids))
     listing = chosen.select("site_id", F.col("parameter_codes").alias("_codes"))
-    current = current_versions(readings)
+    current = current_values(readings)
     return (
         current.where(F.col("parameter_code").isin(*catalog.SENSOR_CODES))
         .where(F.to_date("ts").between(F.lit(start).cast("date"), F.lit(end).cast("date")))

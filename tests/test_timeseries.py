@@ -148,3 +148,11 @@ def test_runs_match_brute_force(spark, bucket_hours, chunk_rows, monkeypatch):
                 want.append((s, ser[start][0], ser[i - 1][0], ser[start][1], i - start))
                 start = i
     assert got == sorted(want, key=lambda x: (x[0], x[1]))
+
+
+def test_time_filters_reach_the_scan_of_readings(spark, small_dir):
+    from gaugecast.sources import readings, tables
+
+    rows = readings.current_values(tables.load(spark, small_dir, "gauge_readings")).where("ts > timestamp'2025-12-01'")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(ts," in plan and "SortAggregate" not in plan
