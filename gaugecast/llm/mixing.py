@@ -57,6 +57,17 @@ def targets(sources: DataFrame, total: float = TOTAL) -> DataFrame:
     return found.withColumn("target", F.coalesce(share, limit.cast("double"))).drop("_rate")
 
 
+def _stored(rules: DataFrame, name: str) -> DataFrame:
+    """A table of one row a source, written and read again.
+
+    Spark then knows its size before it joins it to documents, and needn't shuffle those by
+    source, which would put a large source into one task.
+    """
+    folder = session.run_folder(rules.sparkSession, name)
+    rules.write.parquet(folder)
+    return rules.sparkSession.read.schema(rules.schema).parquet(folder)
+
+
 def plan(sizes: DataFrame, weights: DataFrame | None = None, total: float = TOTAL) -> DataFrame:
     """By source: ``source, source_size, target, copies, threshold``.
 
@@ -72,10 +83,7 @@ def plan(sizes: DataFrame, weights: DataFrame | None = None, total: float = TOTA
         sources = sources.join(weights, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     sources = targets(sources, total).withColumn("copies", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)))
     need = F.col("target") - F.col("copies") * F.col("source_size")
-    spark = sizes.sparkSession
-    folder = session.run_folder(spark, "mix-budgets")
-    sources.withColumn("need", need).write.parquet(folder)
-    sources = spark.read.parquet(folder)
+    sources = _stored(sources.withColumn("need", need), "mix-budgets")
 
     at = sources.where("need > 0").select(F.col("source").alias("_source"), "need", F.lit(0).cast("long").alias("prefix"))
     for shift in range(HASH_BITS - STEP_BITS, -1, -STEP_BITS):
@@ -85,12 +93,14 @@ def plan(sizes: DataFrame, weights: DataFrame | None = None, total: float = TOTA
         boundary = F.min(F.when(F.col("so_far") >= F.col("need"), F.struct("prefix", (F.col("need") - F.col("so_far") + F.col("words")).alias("need"), "words")))
         last = F.max(F.struct("prefix", F.col("words").cast("double").alias("need"), "words"))  # rounding can leave the need just above the sum
         at = buckets.withColumn("so_far", so_far).groupBy("_source").agg(F.coalesce(boundary, last).alias("at")).select("_source", "at.*")
-        words, at = at, at.drop("words")
+        words = _stored(at, "mix-boundaries")
+        at = words.drop("words")
     nearer = F.when(F.col("need") * 2 >= F.col("words"), F.col("prefix") + 1).otherwise(F.col("prefix"))
     thresholds = words.select("_source", nearer.alias("threshold"))
-    return sources.join(thresholds, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+    found = sources.join(thresholds, F.col("source").eqNullSafe(F.col("_source")), "left").select(
         "source", "source_size", "target", "copies", F.coalesce("threshold", F.lit(0)).alias("threshold")
     )
+    return _stored(found, "mix-plan")
 
 
 def times_taken() -> Column:
@@ -120,9 +130,7 @@ def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, total: fl
     spark = docs.sparkSession
     folder = session.run_folder(spark, "mix-sizes")
     docs.select("source", word_count(F.col("text")).alias("size"), document_hash(docs).alias("hash")).write.parquet(folder)
-    budget = session.run_folder(spark, "mix-plan")
-    plan(spark.read.parquet(folder), weights, total).write.parquet(budget)
-    rules = spark.read.parquet(budget).select(F.col("source").alias("_source"), "copies", "threshold")
+    rules = plan(spark.read.parquet(folder), weights, total).select(F.col("source").alias("_source"), "copies", "threshold")
     hashed = docs.select(F.struct("*").alias("_row"), F.col("source").alias("_own"), document_hash(docs).alias("hash"))
     taken = hashed.join(rules, F.col("_own").eqNullSafe(F.col("_source"))).withColumn("_times", times_taken().cast("int"))
     return taken.select("_row", F.explode(F.array_repeat(F.lit(1), F.col("_times")))).select("_row.*")
