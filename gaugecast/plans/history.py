@@ -268,16 +268,18 @@ def label_mainstem(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_sites(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
-    """Label every grid row by its site's rubric; sites with another rubric are reported."""
+    """Label every grid row by its site's rubric; sites with another rubric are reported.
+
+    The report is a table at ``report``, or in a new folder under the shared root.
+    """
     inp = Inputs(spark, data_dir)
-    if report is not None:
-        skipped_sites(inp).write.mode("overwrite").parquet(report)
+    skipped_sites(inp).write.mode("overwrite").parquet(report or session.run_folder(spark, "skipped-sites"))
     return _labelled_features(inp).select("site_id", "ts", *labels.LABEL_COLUMNS)
 
 
 def skipped_sites(inp: Inputs) -> DataFrame:
-    """Sites with grid rows whose rubric is unknown or missing, with their raw rubric text."""
-    present = inp.grid.select("site_id").distinct()
+    """Sites with usable readings whose rubric is unknown or missing, with their raw rubric text."""
+    present = inp.usable.select("site_id").distinct()
     return (
         present.join(inp.sites.select("site_id", "rubric"), "site_id")
         .join(inp.site_info.select("site_id", F.col("rubric").alias("_r")), "site_id")
@@ -289,11 +291,21 @@ def skipped_sites(inp: Inputs) -> DataFrame:
 # ------------------------------------------------------------------ backfill
 
 
-def write_labelled(df: DataFrame, path: str) -> None:
-    """Store labelled rows partitioned by site, replacing only the sites written."""
+def write_labelled(df: DataFrame, path: str, site_ids: list[int] | None = None) -> None:
+    """Store labelled rows partitioned by site, replacing those of ``site_ids`` or of all sites.
+
+    A partition is only replaced when rows are written to it.  So each site stored before
+    gets one row without a time, which readers skip; a site that has no rows any more then
+    loses its old ones.
+    """
+    rows = df.select(*LABELLED_COLUMNS)
+    if session.path_exists(df.sparkSession, path):
+        before = df.sparkSession.read.schema(LABELLED_SCHEMA).parquet(path).select("site_id").distinct()
+        if site_ids is not None:
+            before = before.where(F.col("site_id").isin(*site_ids))
+        rows = rows.unionByName(before, allowMissingColumns=True)
     (
-        df.select(*LABELLED_COLUMNS)
-        .repartition("site_id", F.date_trunc("month", "ts"))
+        rows.repartition("site_id", F.date_trunc("month", "ts"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("site_id")
@@ -302,7 +314,7 @@ def write_labelled(df: DataFrame, path: str) -> None:
 
 
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LABELLED_SCHEMA).parquet(path).select(*LABELLED_COLUMNS)
+    return spark.read.schema(LABELLED_SCHEMA).parquet(path).where(F.col("ts").isNotNull()).select(*LABELLED_COLUMNS)
 
 
 def class_balance_of(labelled: DataFrame) -> DataFrame:
@@ -340,7 +352,7 @@ def labeled_roundtrip(
     rows = inp.labelled
     if site_ids is not None:
         rows = rows.where(F.col("site_id").isin(*site_ids))
-    write_labelled(rows, path)
+    write_labelled(rows, path, site_ids)
     back = read_labelled(inp.spark, path)
     return back if site_ids is None else back.where(F.col("site_id").isin(*site_ids))
 

@@ -133,7 +133,16 @@ class ModelSet:
         out.repartition("site_id", "split", F.date_trunc("month", "ts")).write.mode("overwrite").partitionBy(
             "site_id", "split"
         ).parquet(self.path("inputs"))
-        training.write_specs(spec, self.root)
+        training.write_specs(self.own_spec(spec), self.root)
+
+    def own_spec(self, spec: DataFrame) -> DataFrame:
+        """``spec`` with the horizon and inputs that these models have."""
+        if self.hours:
+            spec = spec.withColumn("max_horizon_hours", F.lit(max(self.hours)))
+        if not self.include_hours_ahead:
+            spec = spec.withColumn("feature_columns", F.array_remove("feature_columns", model_spec.HOURS_AHEAD))
+            spec = spec.withColumn("hours_ahead_column", F.lit(None).cast("string"))
+        return spec
 
     def site_stats(self) -> DataFrame:
         rows = self.stored_inputs()
