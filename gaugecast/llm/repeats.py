@@ -11,7 +11,8 @@ corpus is searched as a sparse suffix array that is never sorted as a whole:
 3. The others are refined by all bytes under the anchor's strings.  Equal surroundings
    mean that all these strings repeat.
 4. Where a prefix repeats but its surroundings differ, a repeat begins or ends.  Only
-   there are single strings compared, by 128-bit hashes.
+   there are single strings compared, by 128-bit hashes, after a second sketch has closed
+   those that are nowhere else.
 """
 
 from __future__ import annotations
@@ -105,31 +106,38 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, reach: int = REACH, log2_ce
     judged = stored(judged.select("doc", "low", "high", "common", "u1", "u2", "n", "edge"), "judged-suffixes")
     whole = judged.where("n > 1").select("doc", "low", "high")
 
-    # At edges one suffix of each kind is enough to compare strings with.
-    kind = judged.where("edge").groupBy("common", "u1", "u2").agg(F.min(F.struct("doc", "low", "high")).alias("at"), F.first("n").alias("n"))
-    edges = kind.select("at.*", (F.col("n") == 1).alias("asks")).groupBy("doc").agg(F.collect_list(F.struct("low", "high", "asks")).alias("spans"))
-    key = F.coalesce("doc_id", F.lit(_NO_ID))
+    # At edges one suffix of each kind is enough to compare strings with.  Texts stay where
+    # they are: a sketch tells each task which of its suffixes to compare.
+    kind = judged.where("edge").groupBy("common", "u1", "u2").agg(F.min(F.struct("doc", "low")).alias("at"))
+    compared = sketch.membership(kind.select(F.col("common").bitwiseXOR(F.col("at.doc")).bitwiseXOR(F.shiftleft("at.low", 40)).alias("name")), log2_cells)
+
+    def edge_strings(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """By block: document, place and two hashes of the strings that compared suffixes stand for."""
+        ids = np.asarray(batch["doc_id"].fill_null(_NO_ID))
+        for i, _, block in blocks(batch["text"]):
+            common, at, low, high = prefixes(block)
+            doc = np.searchsorted(block.offsets, at, "right") - 1
+            names = common ^ ids[i + doc].view(U64) ^ (low - block.offsets[doc]).astype(U64) << U64(40)
+            chosen = compared.may_repeat(names)
+            low, high, doc = low[chosen], high[chosen], doc[chosen]
+            n = high - low + 1
+            begin = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            owner = np.repeat(doc, n)
+            yield ids[i + owner], begin - block.offsets[owner], *(span_sums(block.data, begin, begin + width, seed) for seed in (1, 2))
+
+    twice = sketch.repeat_filter(docs, lambda batch: (first for _, _, first, _ in edge_strings(batch)), log2_cells)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, j, block in blocks(batch["text"]):
-                own = batch["spans"][i:j]
-                doc = np.repeat(np.arange(j - i), np.asarray(own.value_lengths()))
-                flat = own.flatten()
-                low, high, asks = (np.asarray(flat.field(k)) if k < 2 else flat.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-                fits = high + width <= np.diff(block.offsets)[doc]  # rows of one id can differ in length
-                doc, low, high, asks = doc[fits], low[fits], high[fits], asks[fits]
-                n = high - low + 1
-                at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-                owner = np.repeat(doc, n)
-                begin = at + block.offsets[owner]
-                keys = [span_sums(block.data, begin, begin + width, seed).view(np.int64) for seed in (1, 2)]
-                yield pa.record_batch([batch["doc"][i:j].take(pa.array(owner)), pa.array(at), *map(pa.array, keys), pa.array(np.repeat(asks, n))], names=["doc", "at", "h1", "h2", "asks"])
-
-    asked = docs.join(edges, key == F.col("doc")).select("doc", "text", "spans")
-    asked = stored(asked.mapInArrow(strings, "doc long, at long, h1 long, h2 long, asks boolean"), "edge-strings")
-    twice = asked.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.max("asks").alias("any")).where("n > 1 and any").select(F.col("h1").alias("_h1"), F.col("h2").alias("_h2"))
-    single = asked.where("asks").join(twice, (F.col("h1") == F.col("_h1")) & (F.col("h2") == F.col("_h2"))).select("doc", F.col("at").alias("low"), F.col("at").alias("high"))
+            for doc, at, first, second in edge_strings(batch):
+                found = twice.may_repeat(first)
+                columns = [doc[found], at[found], first[found].view(np.int64), second[found].view(np.int64)]
+                yield pa.record_batch([pa.array(c) for c in columns], names=["doc", "low", "h1", "h2"])
+
+    asked = stored(docs.mapInArrow(strings, "doc long, low long, h1 long, h2 long"), "edge-strings")
+    # The sketch lets few single strings through; stored, their size tells Spark how to join them.
+    once = stored(asked.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n = 1").select(F.col("h1").alias("_h1"), F.col("h2").alias("_h2")), "single-strings")
+    single = asked.join(once, (F.col("h1") == F.col("_h1")) & (F.col("h2") == F.col("_h2")), "left_anti").select("doc", "low", F.col("low").alias("high"))
     spans = whole.unionByName(single).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +159,7 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, reach: int = REACH, log2_ce
                 texts = pa.BinaryArray.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(kept), pa.py_buffer(block.data[~gone])])
                 yield pa.record_batch([batch["doc_id"][i:j], pa.array(sizes), pa.array(per_group(gone, block.offsets)), pa.array(per_group(begins, block.offsets)), texts], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.join(spans, key == F.col("doc"), "left").select("doc_id", "text", "spans")
+    joined = docs.join(spans, F.coalesce("doc_id", F.lit(_NO_ID)) == F.col("doc"), "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
