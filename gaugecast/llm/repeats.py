@@ -138,7 +138,8 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, reach: int = REACH, log2_ce
     # The sketch lets few single strings through; stored, their size tells Spark how to join them.
     once = stored(asked.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n = 1").select(F.col("h1").alias("_h1"), F.col("h2").alias("_h2")), "single-strings")
     single = asked.join(once, (F.col("h1") == F.col("_h1")) & (F.col("h2") == F.col("_h2")), "left_anti").select("doc", "low", F.col("low").alias("high"))
-    spans = whole.unionByName(single).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    spans = stored(whole.unionByName(single).groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("spans")), "removed-spans")
+    losing = sketch.membership(spans.select("doc"), log2_cells)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,8 +160,21 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, reach: int = REACH, log2_ce
                 texts = pa.BinaryArray.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(kept), pa.py_buffer(block.data[~gone])])
                 yield pa.record_batch([batch["doc_id"][i:j], pa.array(sizes), pa.array(per_group(gone, block.offsets)), pa.array(per_group(begins, block.offsets)), texts], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.join(spans, F.coalesce("doc_id", F.lit(_NO_ID)) == F.col("doc"), "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Only texts that lose bytes, and few others, are moved to where their spans are.
+    def moved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(losing.may_repeat(np.asarray(batch["doc_id"].fill_null(_NO_ID)).view(U64))))
+
+    def untouched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rest = batch.filter(pa.array(~losing.may_repeat(np.asarray(batch["doc_id"].fill_null(_NO_ID)).view(U64))))
+            none = pa.nulls(rest.num_rows, pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())])))
+            yield pa.record_batch([rest["doc_id"], rest["text"], none], names=["doc_id", "text", "spans"])
+
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    joined = docs.mapInArrow(moved, "doc_id long, text string").join(spans, F.coalesce("doc_id", F.lit(_NO_ID)) == F.col("doc"), "left")
+    cut_texts = joined.select("doc_id", "text", "spans").mapInArrow(cut, schema)
+    return cut_texts.unionByName(docs.mapInArrow(lambda batches: cut(untouched(batches)), schema))
 
 
 def remove_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
