@@ -7,11 +7,12 @@ equal to their weighted Jaccard similarity.  Samples are banded: documents that
 a whole band are candidates, and exact similarities decide.
 
 Documents with the same words are one text from the start, so a thousand copies cost as
-much as one.  A band's members are compared with its most central text, the one that
-shares most bands with others; those not linked to it go on to the next round with a
-new centre.  A band ends when a centre finds no more links, after two centres at least.
-So each round takes one comparison a member at most, however large a group of copies
-is, and never all pairs of a group.
+much as one.  A band's members are first compared with its most central text, the one
+that shares most bands with others, which links large groups of copies at one comparison
+a member.  Where a band still holds texts of several groups, all its texts are compared by
+their rarest shingles: two texts are similar only if they share one of those early enough
+in the order of rarity, so pages that have just a template in common never meet, and no
+similar pair is left out.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast import session
@@ -33,7 +34,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4  # finds 99.8 % of pairs at 0.8, and more above
 SAMPLES = BANDS * ROWS
-LEAST_CENTRES = 2
+SLACK = 1e-6  # for rounding, where weights are compared before the exact similarity
 LIKELY = 0.5  # agreement of samples below which a pair at 0.8 is next to impossible
 
 # What the commonest shingle weighs against the rarest.  Less would push large groups of
@@ -220,6 +221,44 @@ def similar(pairs: DataFrame, texts: DataFrame, rare: Rarity, least: float = SIM
     return joined.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def _rarest(texts: DataFrame, rare: Rarity, least: float = SIMILARITY) -> DataFrame:
+    """``node, shingle, before, weight``: the rarest shingles of each text that others may have too.
+
+    ``before`` is the weight of the text's rarer shingles and ``weight`` that of all.  The
+    rarest shingle that two texts share bounds what they have in common, see ``_may_agree``.
+    """
+
+    def first(column: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        for i, _, block in blocks(column):
+            doc, hashes, counts, _ = _shingles(block)
+            rarity_of = rare(hashes)
+            order = np.lexsort((hashes, -rarity_of, doc))
+            doc, hashes, own = doc[order], hashes[order], (counts * rarity_of.astype(np.float64))[order]
+            weight = np.bincount(doc, own, block.docs)
+            sums = np.cumsum(own) - own
+            starts = np.flatnonzero(np.diff(doc, prepend=-1))
+            before = sums - np.repeat(sums[starts], np.diff(starts, append=len(doc)))
+            early = before <= (1 - least + SLACK) * weight[doc]
+            yield doc[early] + i, hashes[early], before[early], weight[doc[early]]
+
+    shared = sketch.repeat_filter(texts.select("text"), lambda batch: (found[1] for found in first(batch["text"])))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, hashes, before, weight in first(batch["text"]):
+                some = shared.may_repeat(hashes)
+                columns = [batch["node"].take(pa.array(doc[some])), *(pa.array(x[some]) for x in (hashes.view(np.int64), before, weight))]
+                yield pa.record_batch(columns, names=["node", "shingle", "before", "weight"])
+
+    return texts.select("node", "text").mapInArrow(run, "node long, shingle long, before double, weight double")
+
+
+def _may_agree(a: str, b: str, least: float = SIMILARITY) -> Column:
+    """Whether two texts can be similar if the shingle of these rows is the rarest they share."""
+    common = F.least(F.col(f"{a}.weight") - F.col(f"{a}.before"), F.col(f"{b}.weight") - F.col(f"{b}.before"))
+    return common >= (least / (1 + least) - SLACK) * (F.col(f"{a}.weight") + F.col(f"{b}.weight"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, group_id, group_size, kept`` for every row of ``docs``.
 
@@ -259,20 +298,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.mapInArrow(some, "doc_id long, text string").join(samples.select(F.col("doc_id").alias("_id"), "node"), F.col("doc_id") == F.col("_id"))
     texts = stored(texts.dropDuplicates(["node"]).select("node", "text"), "candidate-texts")
 
-    # In each round a band's texts meet its most central one, and leave once linked to it.
-    links, found, centres = None, True, 0
-    while found:
-        centres += 1
-        hubs = members.groupBy("band").agg(F.max(F.struct("degree", "node"))["node"].alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-        members = stored(members.join(hubs, "band").where("node != hub"), "candidates")
-        pairs = members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-        new = stored(similar(_agreeing(pairs, samples).select("a", "b"), texts, rare), "similar")
-        found = not new.isEmpty()
-        links = new if links is None else links.unionByName(new)
-        met = (F.col("node") == F.col("a")) & (F.col("hub") == F.col("b"))
-        if centres >= LEAST_CENTRES:  # from here on, only bands that still find links go on
-            members = members.join(members.join(new, met, "left_semi").select("band").distinct(), "band", "left_semi")
-        members = members.join(new, met, "left_anti").drop("hub")
+    def linked(pairs: DataFrame) -> DataFrame:
+        return stored(similar(_agreeing(pairs.distinct(), samples).select("a", "b"), texts, rare), "similar")
+
+    def in_groups(table: DataFrame, links: DataFrame) -> DataFrame:
+        """``table`` with the ``root`` of each node's group so far."""
+        groups = connected(links).withColumnRenamed("node", "_node")
+        return table.join(groups, F.col("node") == F.col("_node"), "left").withColumn("root", F.coalesce("root", "node")).drop("_node")
+
+    def centres(table: DataFrame, key: str, *more: str) -> DataFrame:
+        """By ``key``, its most central text as ``hub``, where it has several texts."""
+        hub = F.max(F.struct("degree", "node", *more))
+        return table.groupBy(key).agg(hub.alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col(key).alias("_key"), "hub")
+
+    # Each band's texts meet its most central one.
+    members = members.join(centres(members, "band"), F.col("band") == F.col("_key")).where("node != hub.node")
+    members = stored(members.select("band", "node", "degree", F.col("hub.node").alias("hub")), "candidates")
+    links = linked(members.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+
+    # What is left are pairs within a band whose texts, apart from that one, are of several groups.
+    members = stored(in_groups(members.drop("hub"), links), "candidates")
+    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
+    left = stored(members.join(mixed, "band", "left_semi").select("node", "degree").distinct(), "open-texts")
+    if not left.isEmpty():
+        shingles = _rarest(stored(texts.join(left, "node", "left_semi"), "open-texts"), rare)
+        shingles = stored(shingles.join(left, "node"), "rarest-shingles")
+        # Again first with the most central text, so that groups of copies are one before all others meet.
+        near = shingles.join(centres(shingles, "shingle", "before", "weight"), F.col("shingle") == F.col("_key")).where("node != hub.node")
+        near = near.select(F.struct("node", "before", "weight").alias("x"), F.col("hub").alias("y")).where(_may_agree("x", "y"))
+        links = links.unionByName(linked(near.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))))
+        shingles = stored(in_groups(shingles, links), "rarest-shingles")
+        apart = shingles.join(centres(shingles, "shingle", "root"), F.col("shingle") == F.col("_key")).where("root != hub.root").drop("_key", "hub")
+        met = apart.alias("x").join(shingles.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root")) & _may_agree("x", "y"))
+        links = links.unionByName(linked(met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))))
     groups = connected(links).withColumnRenamed("node", "_node")
 
     grouped = rows.select("doc_id", "node", "check").join(groups, F.col("node") == F.col("_node"), "left")

@@ -105,6 +105,41 @@ def test_near_copies_share_a_group(docs):
     assert sum(not r["kept"] for r in got.values()) == 2
 
 
+def groups_by_all_pairs(docs):
+    """Groups by id when every text is compared with every other."""
+    texts = docs.select(F.col("doc_id").alias("node"), "text")
+    pairs = texts.select(F.col("node").alias("a")).join(texts.select(F.col("node").alias("b"))).where("a < b")
+    root = {r[0]: r[0] for r in texts.collect()}
+    for a, b in near_duplicates.similar(pairs, texts, near_duplicates.rarity(docs)).collect():
+        low, high = sorted((root[a], root[b]))
+        root = {k: low if v == high else v for k, v in root.items()}
+    return root
+
+
+def edited(r, words, share):
+    """Made-up near copy: some words replaced by new ones."""
+    return [f"w{r.random()}" if r.random() < share else w for w in words]
+
+
+def chains(r):
+    """Chains of made-up texts, each near the next but not near the one after."""
+    return [[f"c{k}x{i}" for i in range(at, at + 300)] for k in range(30) for at in range(0, 125, 25)]
+
+
+def copies(r):
+    base = [f"b{i}" for i in range(300)]
+    return [edited(r, base, r.uniform(0.005, 0.03)) for _ in range(150)]
+
+
+@pytest.mark.parametrize("texts", [chains, copies])
+def test_no_link_between_near_copies_is_lost(spark, texts):
+    made = [" ".join(words) for words in texts(random.Random(3))]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(3)
+    got = {i: r["group_id"] for i, r in by_id(near_duplicates.near_duplicates(docs)).items()}
+    want = groups_by_all_pairs(docs)
+    assert 1 < len(set(want.values())) < len(made) and got == want
+
+
 def test_benchmark_items_with_edits_are_found(spark):
     item = "the quick brown fox jumps over the lazy dog near the old river bank at dawn"
     texts = [item.upper(), "so " + item.replace("lazy", "lzy") + " it goes", item[:40], None, "", "clean text " * 40]
