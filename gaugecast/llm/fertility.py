@@ -5,8 +5,10 @@ token; debris, tables of symbols and broken encodings don't.  Three measures are
 of the tokens of each document: characters per token, the share of tokens that stand
 for single bytes because no piece fits, and the entropy of the tokens.  A document is
 rejected if a measure lies outside the band of its peers: documents of its language (or
-of its script, where no language is given) and about its length.  Bands are quantiles
-over all documents, so they follow the corpus and not a list of constants.
+of its script, where no language is given) and about its length.  Where these are few,
+the nearest lengths join them, and for a rare language the documents of its script or of
+the whole corpus take their place, so every document is judged.  Bands are quantiles over
+all documents, so they follow the corpus and not a list of constants.
 
 Short and highly repetitive documents fail two base rules before that.
 """
@@ -158,25 +160,45 @@ def measure(docs: DataFrame, vocabulary: str, prefix: str = "") -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def bands(measured: DataFrame, peers: list[str], columns: dict[str, tuple[float, float]]) -> DataFrame:
-    """By group of peers, the lowest and highest accepted value of each measure.
+def bands(measured: DataFrame, language: str, script: str, length: str, columns: dict[str, tuple[float, float]]) -> DataFrame:
+    """By language, script and length, the lowest and highest accepted value of each measure.
 
     Quartiles come from counts of values in thousandths, which Spark sums exactly, so
     reruns agree and a group of any size takes as many rows as it has distinct values.
+    Peers are sought in the language, then the script, then the corpus: the first of them
+    with enough documents gives those of the nearest lengths.
     """
+    spark, group = measured.sparkSession, [language, script, length]
     values = F.explode(F.array(*(F.struct(F.lit(c).alias("measure"), F.rint(F.col(c) * STEP).cast("long").alias("value")) for c in columns)))
-    counts = measured.select(*peers, values.alias("v")).groupBy(*peers, "v.measure", "v.value").agg(F.count(F.lit(1)).alias("n"))
-    group = Window.partitionBy(*peers, "measure")
-    counts = counts.withColumn("below", F.sum("n").over(group.orderBy("value"))).withColumn("total", F.sum("n").over(group))
+    counts = measured.select(*group, values.alias("v")).groupBy(*group, "v.measure", "v.value").agg(F.count(F.lit(1)).alias("n"))
+    folder = session.run_folder(spark, "fertility-values")
+    counts.write.parquet(folder)
+    counts = spark.read.schema(counts.schema).parquet(folder)
+
+    circles = F.array(*(F.struct(F.lit(k).alias("circle"), name.alias("name")) for k, name in enumerate((F.col(language), F.col(script), F.lit("")))))
+    inside = counts.withColumn("c", F.explode(circles)).groupBy("c.circle", "c.name", F.col(length).alias("from"), "measure", "value").agg(F.sum("n").alias("n"))
+    sizes = inside.where(F.col("measure") == next(iter(columns))).groupBy("circle", "name", "from").agg(F.sum("n").alias("size"))
+    pools = sizes.join(sizes.select("circle", "name", F.col("from").alias("to")), ["circle", "name"]).withColumn("away", F.abs(F.col("from") - F.col("to")))
+    nearer = Window.partitionBy("circle", "name", "to").orderBy("away").rangeBetween(Window.unboundedPreceding, -1)
+    pools = pools.withColumn("nearer", F.coalesce(F.sum("size").over(nearer), F.lit(0))).where(F.col("nearer") < MIN_PEERS)
+    pooled = inside.join(pools.select("circle", "name", "from", "to"), ["circle", "name", "from"]).groupBy("circle", "name", "to", "measure", "value").agg(F.sum("n").alias("n"))
+
+    peers = Window.partitionBy("circle", "name", "to", "measure")
+    pooled = pooled.withColumn("below", F.sum("n").over(peers.orderBy("value"))).withColumn("total", F.sum("n").over(peers))
     quartile = [F.min(F.when(F.col("below") * 4 >= F.col("total") * k, F.col("value"))).alias(f"q{k}") for k in (1, 2, 3)]
-    found = counts.groupBy(*peers, "measure").agg(*quartile, F.first("total").alias("total"))
+    found = pooled.groupBy("circle", "name", "to", "measure").agg(*quartile, F.first("total").alias("total"))
     half = F.greatest((F.col("q3") - F.col("q1")) / 2, F.lit(1.0))
     edges = [
         F.max(F.when(F.col("measure") == c, F.col("q2") + sign * reach * half)).alias(f"{c}_{side}")
         for c, reaches in columns.items()
         for side, sign, reach in (("low", -1, reaches[0]), ("high", 1, reaches[1]))
     ]
-    return found.where(F.col("total") >= MIN_PEERS).groupBy(*peers).agg(*edges)
+    enough = (F.col("total") >= MIN_PEERS) | (F.col("circle") == 2)  # a small corpus is all there is to compare with
+    found = found.where(enough).groupBy("circle", "name", F.col("to").alias(length)).agg(*edges)
+    wanted = counts.select(*group).distinct().withColumn("c", F.explode(circles)).select(*group, "c.circle", "c.name")
+    limits = [f"{c}_{side}" for c in columns for side in ("low", "high")]
+    closest = wanted.join(found, ["circle", "name", length]).groupBy(*group).agg(F.min_by(F.struct(*limits), "circle").alias("limits"))
+    return closest.select(*group, "limits.*")
 
 
 def judge(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -201,8 +223,8 @@ def judge(docs: DataFrame, vocabulary: str) -> DataFrame:
     failed = (own["n_words"] < MIN_WORDS) | (100 * own["n_repeat_words"] > MAX_REPEAT_PERCENT * own["n_words"])
     language = F.coalesce(F.lower(F.trim("lang")), own["script"]) if "lang" in docs.columns else own["script"]
     measured = measured.withColumns({prefix + "language": language, prefix + "length": F.floor(F.log2(own["n_words"]))})
-    peers, compared = [prefix + "language", prefix + "length"], {prefix + c: r for c, r in REACH.items()}
-    limits = bands(measured.where(~failed), peers, compared)
+    peers, compared = [prefix + "language", prefix + "script", prefix + "length"], {prefix + c: r for c, r in REACH.items()}
+    limits = bands(measured.where(~failed), *peers, compared)
     joined = measured.join(limits, peers, "left")
     outside = own["byte_share"] > MAX_BYTE_SHARE
     for c in compared:

@@ -99,6 +99,19 @@ def test_base_rules_and_own_columns(docs, rows):
         assert not (r["kept"] and len(words) < 50)
 
 
+def test_texts_without_close_peers_are_judged(spark):
+    r = random.Random(5)
+    words = "the of water river some people house small large under after where there which about their would these other could".split()
+    prose = lambda n: " ".join(r.choices(words, k=n))
+    noisy = lambda n: " ".join(f"|{r.choice('#*$%&<>')}{r.randint(0, 9)}|~" for _ in range(n))  # made-up debris
+    made = [(prose(r.randint(130, 250)), "en") for _ in range(60)]
+    made += [(prose(600), "en"), (noisy(600), "en"), (prose(200), "xx"), (noisy(200), "xx")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(made)], "doc_id long, text string, lang string")
+    got = by_id(fertility.judge(docs, tables.tokenizer_file(fertility.VOCABULARY)))
+    assert not any(got[i]["base_failed"] for i in range(60, 64))
+    assert not got[61]["kept"] and not got[63]["kept"] and got[62]["kept"]
+
+
 def test_near_copies_share_a_group(docs):
     got = by_id(near_duplicates.near_duplicates(docs))
     assert [got[i]["group_id"] for i in (4, 5, 6)] == [4, 4, 4] and [got[i]["kept"] for i in (4, 5, 6)] == [True, False, False]
