@@ -144,7 +144,14 @@ def copies(r):
     return [edited(r, base, r.uniform(0.005, 0.03)) for _ in range(150)]
 
 
-@pytest.mark.parametrize("texts", [chains, copies])
+def templates(r):
+    """Made-up pages that share most of their text, some with a near copy."""
+    frame = [f"t{i}" for i in range(340)]
+    pages = [frame + [f"p{k}x{i}" for i in range(60)] for k in range(150)]
+    return pages + [edited(r, page, 0.015) for page in pages[::3]]
+
+
+@pytest.mark.parametrize("texts", [chains, copies, templates])
 def test_no_link_between_near_copies_is_lost(spark, texts):
     made = [" ".join(words) for words in texts(random.Random(3))]
     docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(3)
