@@ -240,7 +240,7 @@ def text_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     texts = stored(_coded(numbered, vocabulary), "text-codes", _CODES, "turn")
 
     edges = recurrent.class_edges(vocabulary.counts[: vocabulary.size])
-    learnt = recurrent.start_parameters(vocabulary.counts, KINDS)
+    learnt = recurrent.start_parameters(vocabulary.counts, edges)
     for turn in range(TURNS):
         learnt = _learnt(texts.where(F.col("turn") == turn), learnt, edges)
 

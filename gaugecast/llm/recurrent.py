@@ -28,15 +28,15 @@ RATE = 0.01
 F4 = np.float32
 
 
-def start_parameters(counts: np.ndarray, kinds: int, hidden: int = HIDDEN) -> dict[str, np.ndarray]:
+def start_parameters(counts: np.ndarray, edges: np.ndarray, hidden: int = HIDDEN) -> dict[str, np.ndarray]:
     """Parameters that give each code its share of ``counts``, whatever came before it.
 
-    The last ``kinds`` codes stand for rare words, the others are in falling order.
+    ``edges`` are those of the classes of frequent words; later codes stand for rare ones.
     """
     random = np.random.default_rng(1)
-    words = len(counts) - kinds
+    words = edges[-1]
     draw = lambda *shape: (random.standard_normal(shape) / np.sqrt(hidden)).astype(F4)
-    by_class = np.concatenate([np.add.reduceat(counts[:words], class_edges(counts[:words])[:-1]), counts[words:]]) + 0.1
+    by_class = np.concatenate([np.add.reduceat(counts[:words], edges[:-1]), counts[words:]]) + 0.1
     update = np.zeros((3 * hidden, 1))
     update[:hidden] = -1  # begin by keeping most of the state
     return {

@@ -50,7 +50,7 @@ def test_scores(spark):
 def test_probabilities_sum_to_one_and_state_is_carried():
     counts = np.array([5, 40, 30, 20, 10, 4, 7, 3], float)
     edges = recurrent.class_edges(counts[:6], 3)
-    model = recurrent.Model(recurrent.start_parameters(counts, 2), edges)
+    model = recurrent.Model(recurrent.start_parameters(counts, edges), edges)
     stream = np.array(([1, 2, 3, 4, 6, 0] * 3 + [5, 7, 0]) * 3000)
     model.learn(stream)
     before = np.array([1, 2, 3])
@@ -69,7 +69,7 @@ def test_slopes_match_differences():
     edges = recurrent.class_edges(counts[:6], 3)
     codes = np.array([1, 2, 3, 0, 4, 6, 5, 1, 2, 7, 0])
     random_state = np.random.default_rng(2)
-    start = {k: v + 0.3 * random_state.standard_normal(v.shape).astype("f4") for k, v in recurrent.start_parameters(counts, 2).items()}
+    start = {k: v + 0.3 * random_state.standard_normal(v.shape).astype("f4") for k, v in recurrent.start_parameters(counts, edges).items()}
     model, slopes = recurrent.Model(start, edges), {}
     model._step = lambda found, size: slopes.update(found)
     places = np.arange(len(codes))[:, None]
