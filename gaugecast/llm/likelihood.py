@@ -30,6 +30,7 @@ from gaugecast.llm.words import TextBlock, blocks, mix, per_group, span_hashes
 WORDS = 512  # that the network names itself, the end of a text included
 KINDS = 16
 HANDED_OUT = 1 << 18  # words whose counts every task gets, 5 MB
+MARKS = 1 << 19
 TURNS = 4
 CHUNK = 4 << 20  # words that a task holds at once, or one text if that has more
 COUNTED = 1 << 21
@@ -89,7 +90,10 @@ class Vocabulary:
         named = n[: WORDS - 1]
         self.size = len(named) + 1
         order = np.argsort(words)
-        self.words = words[order]
+        self.words = np.append(words[order], np.iinfo(np.int64).max)
+        # Hashes are spread evenly, so few words lie between two of these marks.
+        self.marks = np.searchsorted(self.words, np.arange(-MARKS // 2, MARKS // 2) * (2**64 // MARKS)).astype(np.int32)
+        self.steps = int(np.diff(self.marks, append=len(words)).max())
         self.code = np.where(order < len(named), order + 1, -1).astype(np.int16)
         self.log = np.log10(n[order] + 0.1)
         self.end_log, self.ends_known = np.log10(texts + 0.1), int(texts > 0)
@@ -108,9 +112,11 @@ class Vocabulary:
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each word in the arrays, and whether it is there."""
-        if not len(self.words):
-            return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        at = self.marks[(words >> 64 - MARKS.bit_length() + 1) + MARKS // 2]
+        behind = np.flatnonzero(self.words[at] < words)
+        for _ in range(self.steps):
+            at[behind] += 1
+            behind = behind[self.words[at[behind]] < words[behind]]
         return at, self.words[at] == words
 
 
@@ -130,8 +136,7 @@ def _coded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 at, there = known.look_up(words)
                 codes = np.full(len(words), -1, np.int16)
                 log = np.zeros(len(words))
-                if len(known.words):
-                    codes[there], log[there] = known.code[at[there]], known.log[at[there]]
+                codes[there], log[there] = known.code[at[there]], known.log[at[there]]
                 rare = codes < 0
                 codes[rare] = known.size + kinds[rare]
                 codes = np.insert(codes, found.word_offsets[1:], recurrent.END)

@@ -21,7 +21,7 @@ END = 0  # the code that ends each text
 
 HIDDEN = 16
 CLASSES = 16
-LANES = 256
+LANES = 512
 WINDOW = 16
 RATE = 0.01
 

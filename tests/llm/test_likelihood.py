@@ -52,7 +52,8 @@ def test_probabilities_sum_to_one_and_state_is_carried():
     edges = recurrent.class_edges(counts[:6], 3)
     model = recurrent.Model(recurrent.start_parameters(counts, edges), edges)
     stream = np.array(([1, 2, 3, 4, 6, 0] * 3 + [5, 7, 0]) * 3000)
-    model.learn(stream)
+    for _ in range(10):
+        model.learn(stream)
     before = np.array([1, 2, 3])
     score = lambda codes: model.log_probabilities(np.array(codes), np.array([len(codes)]))[0]
     each = [score([*before, c]) - score(before) for c in range(8)]
