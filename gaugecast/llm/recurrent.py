@@ -57,9 +57,10 @@ def class_edges(counts: np.ndarray, classes: int = CLASSES) -> np.ndarray:
     return np.unique([0, *([1] if len(weight) else []), *edges, len(counts)])
 
 
-def even_lanes(n: int, lanes: int = LANES) -> tuple[np.ndarray, np.ndarray]:
-    """Begins and ends of equal parts of a stream of ``n`` codes."""
-    edges = n * np.arange(min(lanes, n) + 1) // max(1, min(lanes, n))
+def even_lanes(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begins and ends of equal parts of a stream of ``n`` codes; short streams get fewer, for as many steps."""
+    lanes = min(LANES, max(LANES // 16, n // (64 * WINDOW)), max(n, 1))
+    edges = n * np.arange(lanes + 1) // lanes
     return edges[:-1], edges[1:]
 
 
