@@ -4,24 +4,27 @@ An item with an error budget of ``e`` edits is cut into ``e + 1`` pieces.  Where
 document holds the item with at most ``e`` edits, at least one piece is there unchanged.
 So one search for all pieces finds every place worth a look, and Myers' bit-parallel
 edit distance decides there.  Texts are compared in lower case with single spaces.
+
+Short items have no budget.  They count where they stand as words of their own, or
+anywhere in scripts that don't set words apart.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.llm import tables
 
 ERROR_RATE = 0.05  # edits for each character of an item
-LEAST_CHARS = 25  # shorter items are phrases that clean text holds too
 BLOCK_CHARS = 16 << 20
 
 _SPACES = re.compile(r"\s+")
+_SPACED = regex.compile(r"[\w--[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]", regex.VERSION1)
 
 
 def normal(text: str | None) -> str:
@@ -57,83 +60,93 @@ def closest(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
-@lru_cache(maxsize=1)
-def _searcher(items: tuple[tuple[int, str], ...], rate: float):
-    """An automaton over the pieces of all items; each piece leads to its items and places."""
-    import ahocorasick
-
-    places: dict[str, list[tuple[int, int]]] = {}
-    for k, (_, item) in enumerate(items):
-        for at, piece in pieces(item, int(rate * len(item))):
-            places.setdefault(piece, []).append((k, at))
-    automaton = ahocorasick.Automaton()
-    for piece, found in places.items():
-        automaton.add_word(piece, (len(piece), found))
-    automaton.make_automaton()
-    return automaton
-
-
-def matches(text: str, items: tuple[tuple[int, str], ...], rate: float) -> dict[int, tuple[int, int]]:
-    """By index of the items that a normalised text holds: fewest edits, and where that ends."""
-    windows: dict[int, list[list[int]]] = {}
-    for last, (length, found) in _searcher(items, rate).iter(text):
-        for k, at in found:
-            size = len(items[k][1])
-            errors = int(rate * size)
-            begin = last + 1 - length - at
-            own = windows.setdefault(k, [])
-            a, b = max(0, begin - errors), begin + size + errors
-            if own and a <= own[-1][1]:
-                own[-1] = [min(a, own[-1][0]), max(b, own[-1][1])]
-            else:
-                own.append([a, b])
-    out = {}
-    for k, own in windows.items():
-        item = items[k][1]
-        if item in text:
-            out[k] = (0, text.index(item) + len(item))
-            continue
-        best = min((edits, a + end) for a, b in own for edits, end in [closest(item, text[a:b])])
-        if best[0] <= int(rate * len(item)):
-            out[k] = best
-    return out
-
-
-def _blocks(benchmark: DataFrame, least: int) -> Iterator[tuple[tuple[int, str], ...]]:
+def _stands_alone(text: str, begin: int, end: int) -> bool:
+    """Whether ``text[begin:end]`` neither begins nor ends within a word."""
+    edges = ((at - 1, at) for at in (begin, end) if 0 < at < len(text))
+    return not any(_SPACED.match(text[a]) and _SPACED.match(text[b]) for a, b in edges)
+
+
+class Searcher:
+    """Finds some items in normalised texts by one automaton over the pieces of all."""
+
+    def __init__(self, items: list[tuple[int, str]], rate: float):
+        import ahocorasick
+
+        self.items, self.budgets = items, [int(rate * len(item)) for _, item in items]
+        places: dict[str, list[tuple[int, int]]] = {}
+        for k, ((_, item), errors) in enumerate(zip(items, self.budgets)):
+            for at, piece in pieces(item, errors):
+                places.setdefault(piece, []).append((k, at))
+        self.automaton = ahocorasick.Automaton()
+        for piece, found in places.items():
+            self.automaton.add_word(piece, (len(piece), found))
+        self.automaton.make_automaton()
+
+    def matches(self, text: str) -> dict[int, tuple[int, int]]:
+        """By index of the items that a text holds: fewest edits, and where that ends."""
+        windows: dict[int, list[list[int]]] = {}
+        out: dict[int, tuple[int, int]] = {}
+        for last, (length, found) in self.automaton.iter(text):
+            for k, at in found:
+                size, errors = len(self.items[k][1]), self.budgets[k]
+                begin = last + 1 - length - at
+                if not errors:
+                    if k not in out and _stands_alone(text, begin, last + 1):
+                        out[k] = (0, last + 1)
+                    continue
+                own = windows.setdefault(k, [])
+                a, b = max(0, begin - errors), begin + size + errors
+                if own and a <= own[-1][1]:
+                    own[-1] = [min(a, own[-1][0]), max(b, own[-1][1])]
+                else:
+                    own.append([a, b])
+        for k, own in windows.items():
+            item = self.items[k][1]
+            if item in text:
+                out[k] = (0, text.index(item) + len(item))
+                continue
+            best = min((edits, a + end) for a, b in own for edits, end in [closest(item, text[a:b])])
+            if best[0] <= self.budgets[k]:
+                out[k] = best
+        return out
+
+
+def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks of bounded size, however many there are."""
     block, size = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         item = normal(row["text"])
-        if len(item) >= least:
+        if item:
             block.append((row["item_id"], item))
             size += len(item)
         if size >= BLOCK_CHARS:
-            yield tuple(block)
+            yield block
             block, size = [], 0
     if block:
-        yield tuple(block)
+        yield block
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, rate: float = ERROR_RATE, least: int = LEAST_CHARS) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, rate: float = ERROR_RATE) -> DataFrame:
     """``doc_id, item_id, edits, end``: each benchmark item that a document holds.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``.  An item counts as
     held if some part of the text differs from it by at most ``rate`` edits a character.
     ``end`` is where the closest part ends in the normalised text.  Null and empty texts
-    hold nothing, items under ``least`` characters are never looked for, and repeated rows
-    on either side give repeated matches.  Clean documents have no row.
+    hold nothing and are held by nothing, and repeated rows on either side give repeated
+    matches.  Clean documents have no row.
     """
     schema = "doc_id long, item_id long, edits int, end long"
 
-    def search(items: tuple[tuple[int, str], ...]) -> DataFrame:
+    def search(items: list[tuple[int, str]]) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(items)  # at most one block
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            searcher = Searcher(shared.value, rate)
             for batch in batches:
                 rows = [
-                    (doc.as_py(), shared.value[k][0], edits, end)
+                    (doc.as_py(), searcher.items[k][0], edits, end)
                     for doc, text in zip(batch["doc_id"], batch["text"])
-                    for k, (edits, end) in matches(normal(text.as_py()), shared.value, rate).items()
+                    for k, (edits, end) in searcher.matches(normal(text.as_py())).items()
                 ]
                 if rows:
                     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64())
@@ -142,7 +155,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, rate: float = ERROR_RATE
         return docs.select("doc_id", "text").mapInArrow(run, schema)
 
     found = docs.sparkSession.createDataFrame([], schema)
-    for items in _blocks(benchmark, least):
+    for items in _blocks(benchmark):
         found = found.unionByName(search(items))
     return found
 

@@ -18,7 +18,8 @@ import pyarrow as pa
 from gaugecast.llm.words import SEPARATOR, TextBlock, per_group
 
 BATCH_BYTES = 4 << 20
-CACHED_UNITS = 1 << 20  # some 200 MB
+CACHE_BYTES = 128 << 20
+UNIT_BYTES = 200  # that a cached unit takes besides its characters and ids
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
@@ -55,7 +56,12 @@ def units(block: TextBlock, offsets: np.ndarray, lower: bool = False) -> pa.Dict
 
 
 class UnitCache:
-    """Token ids of the units seen so far by this worker, dropped when they grow too many."""
+    """Token ids of the units seen so far by this worker, dropped when they take too much memory.
+
+    Workers outlive their tasks, so a cache is also dropped once another one is used.
+    """
+
+    latest: UnitCache | None = None
 
     def __init__(self, encode):
         self.encode = encode
@@ -63,13 +69,18 @@ class UnitCache:
 
     def clear(self) -> None:
         self.slots: dict[str, int] = {}
+        self.size = 0
         self.begin = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def look_up(self, distinct: list[str]) -> np.ndarray:
         """The slot of each distinct unit, after encoding those not met before."""
-        if len(self.slots) > CACHED_UNITS:
+        if UnitCache.latest is not self:
+            if UnitCache.latest is not None:
+                UnitCache.latest.clear()
+            UnitCache.latest = self
+        if self.size > CACHE_BYTES:
             self.clear()
         new = [u for u in distinct if u not in self.slots]
         if new:
@@ -77,6 +88,7 @@ class UnitCache:
             length = np.fromiter(map(len, found), np.int64, len(new))
             ids = np.fromiter((i for x in found for i in x), np.uint32, int(length.sum()))
             begin = len(self.ids) + np.cumsum(length) - length
+            self.size += UNIT_BYTES * len(new) + 4 * sum(map(len, new)) + 4 * len(ids)
             self.slots.update(zip(new, range(len(self.begin), len(self.begin) + len(new))))
             self.begin = np.concatenate([self.begin, begin])
             self.length = np.concatenate([self.length, length])

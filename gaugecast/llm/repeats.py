@@ -1,13 +1,14 @@
 """Removal of long byte strings that occur more than once in the corpus.
 
 A byte goes if some string of ``WIDTH`` bytes over it also starts at another place.  The
-corpus is searched as a sparse suffix array that is never sorted as a whole:
+corpus is searched by the suffixes at a few anchors, which are grouped by hashes of their
+beginnings and never sorted:
 
 1. Every such string has an anchor, the place in its first ``REACH`` bytes whose next
    eight bytes hash lowest.  Equal strings have equal anchors, and neighbours mostly share
    one, so some 1 in 65 suffixes stands for all.
-2. Shards of the corpus interleave their anchored suffixes by common prefix.  A sketch
-   merged from all shards closes the suffixes whose prefix is nowhere else.
+2. Suffixes are told apart by the hash of a common prefix.  A sketch merged from all
+   partitions closes those whose prefix is nowhere else.
 3. The others are refined by all bytes under the anchor's strings.  Equal surroundings
    mean that all these strings repeat.
 4. Where a prefix repeats but its surroundings differ, a repeat begins or ends.  Only
@@ -98,6 +99,7 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, reach: int = REACH, log2_ce
                 yield pa.record_batch([pa.array(c) for c in columns], names=["doc", "low", "high", "common", "u1", "u2"])
 
     found = stored(docs.mapInArrow(suffixes, "doc long, low long, high long, common long, u1 long, u2 long"), "suffixes")
+    repeats.drop()
     classes = found.groupBy("common", "u1", "u2").agg(F.count(F.lit(1)).alias("n"))
     mixed = classes.groupBy("common").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     classes = classes.join(mixed.select(F.col("common").alias("_c"), F.lit(True).alias("edge")), F.col("common") == F.col("_c"), "left")
@@ -107,12 +109,14 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, reach: int = REACH, log2_ce
     whole = judged.where("n > 1").select("doc", "low", "high")
 
     # At edges one suffix of each kind is enough to compare strings with.  Texts stay where
-    # they are: a sketch tells each task which of its suffixes to compare.
-    kind = judged.where("edge").groupBy("common", "u1", "u2").agg(F.min(F.struct("doc", "low")).alias("at"))
+    # they are: sketches tell each task which of its texts have some, and which they are.
+    kind = stored(judged.where("edge").groupBy("common", "u1", "u2").agg(F.min(F.struct("doc", "low")).alias("at")), "edge-suffixes")
+    edged = sketch.membership(kind.select("at.doc"), log2_cells)
     compared = sketch.membership(kind.select(F.col("common").bitwiseXOR(F.col("at.doc")).bitwiseXOR(F.shiftleft("at.low", 40)).alias("name")), log2_cells)
 
     def edge_strings(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         """By block: document, place and two hashes of the strings that compared suffixes stand for."""
+        batch = batch.filter(pa.array(edged.may_repeat(np.asarray(batch["doc_id"].fill_null(_NO_ID)).view(U64))))
         ids = np.asarray(batch["doc_id"].fill_null(_NO_ID))
         for i, _, block in blocks(batch["text"]):
             common, at, low, high = prefixes(block)
@@ -135,6 +139,8 @@ def cut_repeats(docs: DataFrame, width: int = WIDTH, reach: int = REACH, log2_ce
                 yield pa.record_batch([pa.array(c) for c in columns], names=["doc", "low", "h1", "h2"])
 
     asked = stored(docs.mapInArrow(strings, "doc long, low long, h1 long, h2 long"), "edge-strings")
+    for used in (edged, compared, twice):
+        used.drop()
     # The sketch lets few single strings through; stored, their size tells Spark how to join them.
     once = stored(asked.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n = 1").select(F.col("h1").alias("_h1"), F.col("h2").alias("_h2")), "single-strings")
     single = asked.join(once, (F.col("h1") == F.col("_h1")) & (F.col("h2") == F.col("_h2")), "left_anti").select("doc", "low", F.col("low").alias("high"))

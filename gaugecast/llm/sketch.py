@@ -3,8 +3,9 @@
 The sketch answers one question about a 64-bit hash: may it occur twice or more in
 the whole corpus?  Its counters saturate at two, so a merged sketch is one bit per
 cell.  It can say yes for a hash that occurs once, never no for one that repeats.
-Its size is fixed by ``log2_cells`` and does not follow the corpus: over more text
-than it suits it lets more through, and callers stay right but do more exact work.
+It is counted in ``2**log2_cells`` cells a row, which doesn't follow the corpus: over more
+text than they suit it lets more through, and callers stay right but do more exact work.
+Where few cells repeat, neighbours are joined before the sketch is handed out.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.llm.words import U64, mix
 
@@ -22,6 +22,7 @@ ROWS = 2
 LOG2_CELLS = 27  # a row; 32 MB for both rows once merged
 BLOCK = 1 << 16
 FLUSH = 4 << 20
+SPARSE = 32  # cells that a repeated one should have around it when neighbours are joined
 
 _PARTS = pa.schema([("block", pa.int32()), ("seen", pa.binary()), ("repeated", pa.binary())])
 _MERGED = pa.schema([("block", pa.int32()), ("cells", pa.binary())])
@@ -70,19 +71,37 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array([block], pa.int32()), pa.array([cells], pa.binary())], schema=_MERGED)
 
 
+def _joined(bits: np.ndarray, log2_cells: int) -> tuple[np.ndarray, int]:
+    """A row of cells with neighbours joined for as long as most stay empty."""
+    repeated = int(np.bitwise_count(bits).sum())
+    fewer = max(0, min(log2_cells - 16, log2_cells - (SPARSE * repeated).bit_length()))
+    if fewer < 3:
+        return bits, log2_cells
+    return np.packbits(bits.reshape(-1, 1 << fewer - 3).any(axis=1)), log2_cells - fewer
+
+
 class RepeatFilter:
-    """The merged sketch, shared with all tasks."""
+    """The merged sketch, shared with all tasks in compressed form."""
 
-    def __init__(self, bits: Broadcast, log2_cells: int):
-        self.bits, self.log2_cells = bits, log2_cells
+    def __init__(self, spark: SparkSession, bits: np.ndarray, log2_cells: int):
+        rows = [_joined(row, log2_cells) for row in bits]
+        self.sizes = [(size, len(row)) for row, size in rows]
+        self.packed = spark.sparkContext.broadcast([pa.compress(row.tobytes(), "zstd", asbytes=True) for row, _ in rows])
+        self.rows: list[np.ndarray] | None = None
 
     def may_repeat(self, hashes: np.ndarray) -> np.ndarray:
+        if self.rows is None:  # once a task
+            self.rows = [np.frombuffer(pa.decompress(data, n, "zstd"), np.uint8) for data, (_, n) in zip(self.packed.value, self.sizes)]
         out = np.ones(len(hashes), bool)
-        for row in range(ROWS):
-            cells = _cells(hashes, row, self.log2_cells)
-            out &= (self.bits.value[row][cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 > 0
+        for row, (bits, (log2_cells, _)) in enumerate(zip(self.rows, self.sizes)):
+            cells = _cells(hashes, row, log2_cells)
+            out &= (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 > 0
         return out
 
+    def drop(self) -> None:
+        """Frees the copies of all executors, once no task needs the sketch any more."""
+        self.packed.destroy()
+
 
 def repeat_filter(
     rows: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], log2_cells: int = LOG2_CELLS
@@ -113,7 +132,7 @@ def repeat_filter(
             flags = np.zeros(BLOCK, bool)
             flags[np.frombuffer(cells, np.uint16)] = True
             own[:] = np.packbits(flags)
-    return RepeatFilter(rows.sparkSession.sparkContext.broadcast(bits), log2_cells)
+    return RepeatFilter(rows.sparkSession, bits, log2_cells)
 
 
 def membership(ids: DataFrame, log2_cells: int = LOG2_CELLS) -> RepeatFilter:

@@ -168,6 +168,41 @@ def test_benchmark_items_with_edits_are_found(spark):
     assert {(r[0], r[1], r[2]) for r in decontamination.contaminated(docs, items).collect()} == {(0, 1, 0), (1, 1, 1)}
 
 
+def fewest_edits(item, text):
+    """The edit distance of an item to any part of a text, by the plain table."""
+    row = [0] * (len(text) + 1)
+    for k, c in enumerate(item, 1):
+        last, row[0] = row[:], k
+        for j, d in enumerate(text, 1):
+            row[j] = min(last[j - 1] + (c != d), last[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_items_of_every_length_are_found(spark):
+    r = random.Random(4)
+    items = ["2+2=?", "日本の首都は?", "who am i", "a", "是", "", *("".join(r.choices("ab c", k=n)).strip() for n in (19, 20, 30, 45, 70))]
+    texts = ["I wonder: who am I?", "so who am ignorant", "答えて、日本の首都は?早く", "12+2=?", "is 2+2=? hard", "abacus", "x a y", None, ""]
+    for item in items[-5:]:
+        for edits in range(5):
+            made = list(item)
+            for _ in range(edits):
+                made[r.randrange(len(made))] = r.choice(["", "z", "zz"])
+            texts.append("zz " + "".join(made) + " zz")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(f[0], f[1]): f[2] for f in decontamination.contaminated(docs, rows).collect()}
+    want = {}
+    for d, text in enumerate(map(decontamination.normal, texts)):
+        for k, item in enumerate(map(decontamination.normal, items)):
+            if len(item) >= 20 and (edits := fewest_edits(item, text)) <= int(0.05 * len(item)):
+                want[d, k] = edits
+            elif item and len(item) < 20:
+                left, right = (r"(?<!\w)" if item[0].isascii() and item[0].isalnum() else ""), (r"(?!\w)" if item[-1].isascii() and item[-1].isalnum() else "")
+                if re.search(left + re.escape(item) + right, text):
+                    want[d, k] = 0
+    assert got == want and {k for _, k in want} >= {0, 1, 2, 3, 6, 10}
+
+
 def test_mix_meets_targets(docs, rows):
     got = mixing.mix_sources(docs).collect()
     assert len(got) == len(rows) and all(r["taken"] in (0, r["size"], 2 * r["size"]) for r in got)
