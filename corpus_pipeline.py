@@ -1,7 +1,9 @@
 """From raw documents to token files for training, in five stages.
 
 Each stage takes the documents that the one before kept, and all but the last return
-documents of the same columns.
+documents of the same columns.  Null and empty texts fail the quality rules, so later
+stages don't meet them.  Rows are dropped by their id, or by their text where the id is
+null; rows that share one share their fate.  Without documents, every stage returns none.
 """
 
 from __future__ import annotations
@@ -13,29 +15,35 @@ from gaugecast import session
 from gaugecast.llm import decontamination, fertility, mixing, near_duplicates, tables, token_files
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``doc_id, text``, with a number made from the text where the id is null."""
+    return docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id isn't among ``ids``; stored first, so that Spark knows their size."""
+    """Documents not named by ``ids``; those are stored first, so that Spark knows their size."""
     folder = session.run_folder(docs.sparkSession, "dropped")
     ids.select(F.col("doc_id").alias("_dropped")).distinct().write.parquet(folder)
     dropped = docs.sparkSession.read.schema("_dropped long").parquet(folder)
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    return docs.join(dropped, F.coalesce(docs["doc_id"], F.xxhash64(docs["text"])) == dropped["_dropped"], "left_anti")
 
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
-    needed = docs.select(F.struct("*").alias("_row"), "text", "lang")
-    judged = fertility.judge(needed, tables.tokenizer_file(fertility.VOCABULARY))
-    return judged.where("kept").select("_row.*")
+    judged = [c for c in docs.columns if c in ("text", "lang")]
+    others = F.struct(*(c for c in docs.columns if c not in judged)).alias("_others")
+    found = fertility.judge(docs.select(*judged, others), tables.tokenizer_file(fertility.VOCABULARY))
+    return found.where("kept").select(*(c if c in judged else F.col(f"_others.`{c}`") for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    return _without(docs, near_duplicates.near_duplicates(_named(docs)).where("not kept"))
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold benchmark items."""
-    return _without(docs, decontamination.contaminated(docs, tables.load(spark, sf_dir, "benchmark")))
+    return _without(docs, decontamination.contaminated(_named(docs), tables.load(spark, sf_dir, "benchmark")))
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
