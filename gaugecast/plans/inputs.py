@@ -40,6 +40,9 @@ class Inputs:
     ``readings`` may be replaced, for example by the rows known at a given time
     or by a stored current-state table (``readings_are_current``), whose rows
     need no version dedupe and may be cut by time before the pivot.
+
+    ``long_record`` reads ``history_readings`` and ``history_weather``, a few sites over
+    a longer time, in place of the tables of all sites.
     """
 
     def __init__(
@@ -48,11 +51,13 @@ class Inputs:
         data_dir: str,
         readings_df: DataFrame | None = None,
         readings_are_current: bool = False,
+        long_record: bool = False,
     ):
         self.spark = session.prepare(spark)
         self.data_dir = data_dir
         self._readings = readings_df
         self.readings_are_current = readings_are_current
+        self.long_record = long_record
 
     def table(self, name: str) -> DataFrame:
         return tables.load(self.spark, self.data_dir, name)
@@ -67,11 +72,11 @@ class Inputs:
 
     @cached_property
     def readings(self) -> DataFrame:
-        return self._readings if self._readings is not None else self.table("gauge_readings")
+        return self._readings if self._readings is not None else self.table("history_readings" if self.long_record else "gauge_readings")
 
     @cached_property
     def payloads(self) -> DataFrame:
-        return self.table("weather_payloads")
+        return self.table("history_weather" if self.long_record else "weather_payloads")
 
     @cached_property
     def documents(self) -> DataFrame:

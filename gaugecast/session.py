@@ -9,6 +9,7 @@ machine-local folder of its own.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,18 +83,20 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def replace_partitions(
-    spark: SparkSession, rows: DataFrame, path: str, partition: str, sort_by: tuple[str, ...] = ()
+    spark: SparkSession, rows: DataFrame, path: str, partition: str, sort_by: tuple[str, ...] = (), values: Iterable = ()
 ) -> None:
-    """Replace the partitions of ``path`` that ``rows`` holds, leaving the others.
+    """Replace the partitions of ``path`` that ``rows`` holds or ``values`` names, leaving the others.
 
     ``rows`` is usually computed from the partitions it replaces, so it is first
     written to a fresh staging folder; the dynamic partition overwrite then
     reads only the staged copy, never the files it is replacing.  Files are
-    sorted by ``sort_by`` so range filters skip row groups.
+    sorted by ``sort_by`` so range filters skip row groups.  Partitions of ``values``
+    without rows are left empty.
     """
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     rows.write.mode("overwrite").partitionBy(partition).parquet(staging)
     staged = spark.read.schema(rows.schema).parquet(staging)
+    gone = set(values) - {r[0] for r in staged.select(partition).distinct().collect()} if values else ()
     staged = staged.repartition(partition)
     if sort_by:
         staged = staged.sortWithinPartitions(*sort_by)
@@ -103,4 +106,11 @@ def replace_partitions(
         .partitionBy(partition)
         .parquet(path)
     )
+    empty_partitions(rows, path, partition, gone)
     remove_own_folder(spark, staging)
+
+
+def empty_partitions(rows: DataFrame, path: str, partition: str, values: Iterable) -> None:
+    """Overwrite partitions of ``path`` with no rows, since a dynamic overwrite only replaces those with some."""
+    for value in values:
+        rows.sparkSession.createDataFrame([], rows.drop(partition).schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={value}")

@@ -36,6 +36,8 @@ SCHEMAS = {
     "gauge_readings": GAUGE_READINGS,
     "weather_payloads": WEATHER_PAYLOADS,
     "published_forecasts": PUBLISHED_FORECASTS,
+    "history_readings": GAUGE_READINGS,
+    "history_weather": WEATHER_PAYLOADS,
 }
 
 READING_COLUMNS = [f.strip().split(" ")[0] for f in GAUGE_READINGS.split(",")]
