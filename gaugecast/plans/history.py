@@ -292,18 +292,16 @@ def skipped_sites(inp: Inputs) -> DataFrame:
 
 
 def write_labelled(df: DataFrame, path: str, site_ids: list[int] | None = None) -> None:
-    """Store labelled rows partitioned by site, replacing those of ``site_ids`` or of all sites.
+    """Store labelled rows partitioned by site, replacing those of the sites that ``df`` holds.
 
-    A partition is only replaced when rows are written to it.  So each site stored before
-    gets one row without a time, which readers skip; a site that has no rows any more then
-    loses its old ones.
+    Sites of ``site_ids`` that have no rows any more lose those stored before; all other
+    sites stay as they are.
     """
     rows = df.select(*LABELLED_COLUMNS)
-    if session.path_exists(df.sparkSession, path):
-        before = df.sparkSession.read.schema(LABELLED_SCHEMA).parquet(path).select("site_id").distinct()
-        if site_ids is not None:
-            before = before.where(F.col("site_id").isin(*site_ids))
-        rows = rows.unionByName(before, allowMissingColumns=True)
+    gone: set[int] = set()
+    if site_ids and session.path_exists(df.sparkSession, path):
+        gone = set(site_ids) & set(stored_sites(df.sparkSession, path))
+        gone -= {r["site_id"] for r in rows.where(F.col("site_id").isin(*gone)).select("site_id").distinct().collect()} if gone else set()
     (
         rows.repartition("site_id", F.date_trunc("month", "ts"))
         .write.mode("overwrite")
@@ -311,10 +309,16 @@ def write_labelled(df: DataFrame, path: str, site_ids: list[int] | None = None)
         .partitionBy("site_id")
         .parquet(path)
     )
+    session.empty_partitions(rows, path, "site_id", gone)
 
 
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LABELLED_SCHEMA).parquet(path).where(F.col("ts").isNotNull()).select(*LABELLED_COLUMNS)
+    return spark.read.schema(LABELLED_SCHEMA).parquet(path).select(*LABELLED_COLUMNS)
+
+
+def stored_sites(spark: SparkSession, path: str) -> list[int]:
+    """The sites that a labelled table has rows of: one number a site."""
+    return [r["site_id"] for r in read_labelled(spark, path).select("site_id").distinct().collect()]
 
 
 def class_balance_of(labelled: DataFrame) -> DataFrame:
@@ -328,7 +332,8 @@ def backfill_conditions(spark: SparkSession, data_dir: str, target: str | None =
 
     Writes, under ``target``: quarantined readings and weather payloads, the
     labelled rows partitioned by site, the class balance and the sites skipped
-    for their rubric.  Returns the stored labelled rows.
+    for their rubric.  Sites stored there before that have no rows now keep theirs.
+    Returns the rows written.
     """
     inp = Inputs(spark, data_dir)
     root = target or session.run_folder(spark, "backfill")
@@ -337,8 +342,11 @@ def backfill_conditions(spark: SparkSession, data_dir: str, target: str | None =
         f"{root}/quarantine_weather"
     )
     skipped_sites(inp).write.mode("overwrite").parquet(f"{root}/skipped_sites")
+    reused = session.path_exists(inp.spark, f"{root}/labelled")
     write_labelled(inp.labelled, f"{root}/labelled")
     stored = read_labelled(inp.spark, f"{root}/labelled")
+    if reused:
+        stored = stored.join(inp.usable.select("site_id").distinct(), "site_id", "left_semi").select(*LABELLED_COLUMNS)
     class_balance_of(stored).write.mode("overwrite").parquet(f"{root}/class_balance")
     return stored
 
@@ -346,13 +354,17 @@ def backfill_conditions(spark: SparkSession, data_dir: str, target: str | None =
 def labeled_roundtrip(
     spark: SparkSession, data_dir: str, site_ids: list[int] | None = None, target: str | None = None
 ) -> DataFrame:
-    """Store the chosen sites' labelled rows, replacing only those sites, and read the table back."""
+    """Store the chosen sites' labelled rows, replacing only those sites, and read the table back.
+
+    Without ``site_ids`` all sites are chosen, those stored before included.
+    """
     inp = Inputs(spark, data_dir)
     path = target or session.run_folder(spark, "labelled")
     rows = inp.labelled
     if site_ids is not None:
         rows = rows.where(F.col("site_id").isin(*site_ids))
-    write_labelled(rows, path, site_ids)
+    before = stored_sites(inp.spark, path) if site_ids is None and session.path_exists(inp.spark, path) else []
+    write_labelled(rows, path, site_ids or before)
     back = read_labelled(inp.spark, path)
     return back if site_ids is None else back.where(F.col("site_id").isin(*site_ids))
 

@@ -59,6 +59,11 @@ class Inputs:
         self.readings_are_current = readings_are_current
         self.long_record = long_record
 
+    def fingerprint(self) -> str:
+        """Changes with any file that the labelled history is made from."""
+        names = ["history_readings", "history_weather"] if self.long_record else ["gauge_readings", "weather_payloads"]
+        return session.fingerprint(self.spark, [tables.table_path(self.data_dir, n) for n in ("gauge_sites", *names)])
+
     def table(self, name: str) -> DataFrame:
         return tables.load(self.spark, self.data_dir, name)
 

@@ -5,13 +5,15 @@ Model inputs are built once by Spark and written partitioned by site and
 split; each site's model is then fitted as its own distributed MLlib job
 reading only its partition, with several sites in flight at once.  Models,
 specs, holdout predictions, metrics and importances are stored together under
-one model folder in the shared checkpoint root, keyed by the data folder and
-the training parameters, so later jobs reuse the saved models.
+one model folder in the shared checkpoint root, keyed by the state of the input files
+and the training parameters.  Later jobs reuse the saved models, also from another
+session, until the data changes.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
 from pyspark.ml.classification import OneVsRestModel
 from pyspark.ml.linalg import VectorUDT
@@ -67,6 +69,7 @@ class ModelSet:
         include_hours_ahead: bool = True,
         name: str = "models",
         params: dict | None = None,
+        long_record: bool = False,
     ):
         self.spark = session.prepare(spark)
         self.data_dir = data_dir
@@ -74,8 +77,15 @@ class ModelSet:
         self.hours = hours
         self.include_hours_ahead = include_hours_ahead
         self.params = dict(M.DEFAULT_PARAMS, **(params or {}))
-        key = f"{data_dir}|{test_start}|{hours}|{include_hours_ahead}|{sorted(self.params.items())}"
-        self.root = session.stable_folder(spark, name, key)
+        self.name = name
+        self.long_record = long_record
+
+    @cached_property
+    def root(self) -> str:
+        return training.model_folder(self.inputs(), self.test_start, self.hours, self.include_hours_ahead, self.name, self.params)
+
+    def inputs(self) -> Inputs:
+        return Inputs(self.spark, self.data_dir, long_record=self.long_record)
 
     # ---------------------------------------------------------------- paths
 
@@ -175,7 +185,7 @@ class ModelSet:
         return site_id, M.importances(model)
 
     def train(self, inp: Inputs | None = None) -> DataFrame:
-        inp = inp or Inputs(self.spark, self.data_dir)
+        inp = inp or self.inputs()
         self.build_inputs(inp)
         stats = self.site_stats()
         eligible = stats.where((F.col("train_rows") > 0) & (F.col("test_rows") > 0))

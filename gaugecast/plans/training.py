@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gaugecast import session
 from gaugecast.functions import rubric
 from gaugecast.ml import metrics
+from gaugecast.ml import models as M
 from gaugecast.ml import spec as model_spec
 from gaugecast.ml.spec import DEFAULT_TEST_START
 from gaugecast.operators import horizons
@@ -90,12 +91,25 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_spec.select_features(sites_with_rubric(Inputs(spark, data_dir)))
 
 
+def model_folder(
+    inp: Inputs,
+    test_start: str = DEFAULT_TEST_START,
+    hours: list[int] | None = None,
+    include_hours_ahead: bool = True,
+    name: str = "models",
+    params: dict | None = None,
+) -> str:
+    """Where the models of one state of the data and one set of parameters are saved, with their specs."""
+    settings = sorted(dict(M.DEFAULT_PARAMS, **(params or {})).items())
+    return session.stable_folder(inp.spark, name, f"{inp.data_dir}|{inp.fingerprint()}|{test_start}|{hours}|{include_hours_ahead}|{settings}")
+
+
 def feature_spec(
     spark: SparkSession, data_dir: str, test_start: str = DEFAULT_TEST_START, target: str | None = None
 ) -> DataFrame:
-    """Per-site spec, also written as JSON into each site's folder under ``target``."""
+    """Per-site spec, also written as JSON beside the sites' models, or under ``target``."""
     inp = Inputs(spark, data_dir)
-    root = target or session.run_folder(spark, "models")
+    root = target or model_folder(inp, test_start)
     write_specs(spec_frame(inp, test_start), root)
     return read_specs(inp.spark, root)
 

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 UTC = "UTC"
 
@@ -61,6 +62,13 @@ def stable_folder(spark: SparkSession, name: str, key: str) -> str:
     return f"{storage_root(spark)}/gaugecast/{name}-{digest}"
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes whenever a file of the given tables is added, removed or written anew."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.xxhash64("path", "length", "modificationTime")
+    return "-".join(map(str, files.agg(F.count(F.lit(1)), F.bit_xor(each), F.sum(each % 2**40)).first()))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed Spark write (its ``_SUCCESS`` marker) is at ``path``."""
     jvm = spark.sparkContext._jvm

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from gaugecast.ml.spec import DEFAULT_TEST_START, HOURS_AHEAD, feature_spec
-from gaugecast.plans import history
+from gaugecast.plans import history, training
 from gaugecast.plans.inputs import LABELLED_SCHEMA
 from gaugecast.plans.models import ModelSet
 from gaugecast.sources.tables import GAUGE_READINGS
@@ -35,7 +35,17 @@ def test_sites_without_rows_leave_the_labelled_table(spark, tmp_path):
     history.write_labelled(_labelled(spark, [1]), path, [1, 2])  # 2 is chosen and has no rows
     assert _stored_sites(spark, path) == [1, 3]
     history.write_labelled(_labelled(spark, [3, 4]), path)
-    assert _stored_sites(spark, path) == [3, 4]
+    history.write_labelled(_labelled(spark, [3, 4]), path)
+    assert _stored_sites(spark, path) == [1, 3, 4]  # 1 wasn't chosen
+    assert spark.read.parquet(path).count() == 3  # for any other reader too
+
+
+def test_backfill_leaves_other_sites_stored(spark, tmp_path, small_dir):
+    target = str(tmp_path / "backfill")
+    history.write_labelled(_labelled(spark, [-5]), f"{target}/labelled")
+    assert history.backfill_conditions(spark, small_dir, target).where("site_id = -5").isEmpty()
+    first = history.read_labelled(spark, f"{target}/labelled")
+    assert first.where("site_id = -5").count() == 1 and first.where("site_id > 0").count() > 0
 
 
 def test_withdrawn_reading_leaves_the_wide_grid(spark, tmp_path):
@@ -50,6 +60,19 @@ def test_withdrawn_reading_leaves_the_wide_grid(spark, tmp_path):
         assert [r["discharge_cfs"] for r in S.read_wide(spark, args[1]).collect()] == [500.0][n:]
 
 
+def test_models_follow_the_data(spark, tmp_path, small_dir):
+    """Models of other data, or of data since changed, are never taken."""
+    data = str(tmp_path / "data")
+    for name in ("gauge_readings", "gauge_sites", "weather_payloads", "parameter_codes"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(50).write.parquet(f"{data}/{name}.parquet")
+    before = ModelSet(spark, data).root
+    assert ModelSet(spark, data).root == before != ModelSet(spark, data, hours=[24]).root
+    spec = training.feature_spec(spark, data)
+    assert sorted(map(tuple, training.read_specs(spark, before).collect())) == sorted(map(tuple, spec.collect()))
+    spark.read.parquet(f"{small_dir}/gauge_readings.parquet").limit(7).write.mode("append").parquet(f"{data}/gauge_readings.parquet")
+    assert ModelSet(spark, data).root != before
+
+
 def test_spec_of_a_fixed_horizon_names_its_own_inputs(spark):
     rubrics = spark.createDataFrame([(1, "tailwater")], "site_id bigint, rubric string")
     spec = feature_spec(_labelled(spark, [1]), rubrics, DEFAULT_TEST_START)
