@@ -74,11 +74,17 @@ class UnitCache:
         self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    @classmethod
+    def free(cls) -> None:
+        """Drops what earlier tasks of this worker left, for tasks that need the memory."""
+        if cls.latest is not None:
+            cls.latest.clear()
+            cls.latest = None
+
     def look_up(self, distinct: list[str]) -> np.ndarray:
         """The slot of each distinct unit, after encoding those not met before."""
         if UnitCache.latest is not self:
-            if UnitCache.latest is not None:
-                UnitCache.latest.clear()
+            self.free()
             UnitCache.latest = self
         if self.size > CACHE_BYTES:
             self.clear()

@@ -211,6 +211,7 @@ def judge(docs: DataFrame, vocabulary: str) -> DataFrame:
     folder, since the bands need all of them first.
     """
     spark = docs.sparkSession
+    tables.limit_batches(spark)
     prefix = "_fit_"
     while any(c.lower().startswith(prefix) for c in docs.columns):
         prefix = "_" + prefix

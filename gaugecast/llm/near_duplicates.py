@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from gaugecast import session
 from gaugecast.llm import sketch, tables
+from gaugecast.llm.encoding import UnitCache
 from gaugecast.llm.groups import connected
 from gaugecast.llm.words import U64, TextBlock, blocks, mix, span_hashes, window_hashes
 
@@ -81,6 +82,7 @@ def rarity(docs: DataFrame) -> Rarity:
     """Counts over all documents in how many of them each bucket's shingles occur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        UnitCache.free()
         total, n = np.zeros(1 << LOG2_BUCKETS, np.int64), 0
         for batch in batches:
             n += batch.num_rows
@@ -144,6 +146,7 @@ def _sketches(docs: DataFrame, rare: Rarity) -> DataFrame:
     """``doc_id, node, check, samples, bands`` for every row; equal words give an equal node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        UnitCache.free()
         for batch in batches:
             ids = np.asarray(batch["doc_id"].fill_null(0)).astype(U64)
             for i, j, block in blocks(batch["text"]):
@@ -269,6 +272,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     their verdict.  An empty table gives no rows.
     """
     spark = docs.sparkSession
+    tables.limit_batches(spark)
     docs = docs.select("doc_id", "text")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
