@@ -9,6 +9,7 @@ tokenizers get whole texts in batches of bounded size.
 
 from __future__ import annotations
 
+import ctypes
 import json
 from functools import lru_cache
 
@@ -80,6 +81,10 @@ class UnitCache:
         if cls.latest is not None:
             cls.latest.clear()
             cls.latest = None
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
+            if trim is not None:
+                trim(0)
 
     def look_up(self, distinct: list[str]) -> np.ndarray:
         """The slot of each distinct unit, after encoding those not met before."""
