@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import ctypes
 import json
-from functools import lru_cache
+from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -56,13 +57,31 @@ def units(block: TextBlock, offsets: np.ndarray, lower: bool = False) -> pa.Dict
     return column.dictionary_encode()
 
 
-class UnitCache:
-    """Token ids of the units seen so far by this worker, dropped when they take too much memory.
+_held: dict[tuple[str, str], Any] = {}
+
+
+def held(kind: str, path: str, build: Callable[[], Any]) -> Any:
+    """What ``build`` makes of a vocabulary file, kept by this worker until another is wanted."""
+    if (kind, path) not in _held:
+        free_memory()
+        _held[kind, path] = build()
+    return _held[kind, path]
+
 
-    Workers outlive their tasks, so a cache is also dropped once another one is used.
+def free_memory() -> None:
+    """Drops the vocabulary that this worker holds and returns freed memory to the system.
+
+    Workers outlive their tasks, so tasks that need no vocabulary call this.
     """
+    _held.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
+    if trim is not None:
+        trim(0)
+
 
-    latest: UnitCache | None = None
+class UnitCache:
+    """Token ids of the units seen so far by this worker, dropped when they take too much memory."""
 
     def __init__(self, encode):
         self.encode = encode
@@ -75,22 +94,8 @@ class UnitCache:
         self.length = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    @classmethod
-    def free(cls) -> None:
-        """Drops what earlier tasks of this worker left, for tasks that need the memory."""
-        if cls.latest is not None:
-            cls.latest.clear()
-            cls.latest = None
-            pa.default_memory_pool().release_unused()
-            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
-            if trim is not None:
-                trim(0)
-
     def look_up(self, distinct: list[str]) -> np.ndarray:
         """The slot of each distinct unit, after encoding those not met before."""
-        if UnitCache.latest is not self:
-            self.free()
-            UnitCache.latest = self
         if self.size > CACHE_BYTES:
             self.clear()
         new = [u for u in distinct if u not in self.slots]
@@ -195,7 +200,6 @@ def _cuts_at_spaces(config: dict) -> tuple[bool, bool]:
     return (True, True) if words_only and normal == ["NFC", "Replace", "Lowercase"] else (False, False)
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """The encoder of this worker for a vocabulary file."""
-    return Encoder(path)
+    return held("encoder", path, lambda: Encoder(path))

@@ -16,7 +16,6 @@ Short and highly repetitive documents fail two base rules before that.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from gaugecast import session
 from gaugecast.llm import tables
-from gaugecast.llm.encoding import BATCH_BYTES, UnitCache, gather
+from gaugecast.llm.encoding import BATCH_BYTES, UnitCache, gather, held
 from gaugecast.llm.words import SEPARATOR, TextBlock, blocks, covered, mix, per_group, span_hashes, window_hashes
 
 VOCABULARY = "piece_bpe_32k.model"
@@ -63,14 +62,17 @@ MEASURES = {
 }
 
 
-@lru_cache(maxsize=2)
 def _pieces(path: str) -> tuple[UnitCache, np.ndarray]:
     """This worker's cache of word pieces, and which pieces are single bytes."""
-    import sentencepiece
 
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    single = np.array([model.is_byte(i) or model.is_unknown(i) for i in range(model.get_piece_size())])
-    return UnitCache(lambda words: model.encode(words, num_threads=1)), single
+    def build() -> tuple[UnitCache, np.ndarray]:
+        import sentencepiece
+
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        single = np.array([model.is_byte(i) or model.is_unknown(i) for i in range(model.get_piece_size())])
+        return UnitCache(lambda words: model.encode(words, num_threads=1)), single
+
+    return held("pieces", path, build)
 
 
 def _own(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:

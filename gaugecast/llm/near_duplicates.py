@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from gaugecast import session
 from gaugecast.llm import sketch, tables
-from gaugecast.llm.encoding import UnitCache
+from gaugecast.llm.encoding import free_memory
 from gaugecast.llm.groups import connected
 from gaugecast.llm.words import U64, TextBlock, blocks, mix, span_hashes, window_hashes
 
@@ -82,12 +82,13 @@ def rarity(docs: DataFrame) -> Rarity:
     """Counts over all documents in how many of them each bucket's shingles occur."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        UnitCache.free()
+        free_memory()
         total, n = np.zeros(1 << LOG2_BUCKETS, np.int64), 0
         for batch in batches:
             n += batch.num_rows
             for _, _, block in blocks(batch["text"]):
                 total += np.bincount(_bucket(_shingles(block)[1]), minlength=len(total))
+        free_memory()
         parts = total.astype(np.uint32).reshape(-1, _PART)
         yield pa.record_batch([pa.array([-1, *range(len(parts))], pa.int32()), pa.array([np.array([n]).tobytes(), *(p.tobytes() for p in parts)], pa.binary())], names=["part", "counts"])
 
@@ -146,7 +147,7 @@ def _sketches(docs: DataFrame, rare: Rarity) -> DataFrame:
     """``doc_id, node, check, samples, bands`` for every row; equal words give an equal node."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        UnitCache.free()
+        free_memory()
         for batch in batches:
             ids = np.asarray(batch["doc_id"].fill_null(0)).astype(U64)
             for i, j, block in blocks(batch["text"]):
@@ -168,6 +169,7 @@ def _sketches(docs: DataFrame, rare: Rarity) -> DataFrame:
                     ],
                     names=["doc_id", "node", "check", "samples", "bands"],
                 )
+        free_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, node long, check long, samples binary, bands array<long>")
 
