@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gaugecast import session
 from gaugecast.llm import tables
 from gaugecast.llm.encoding import BATCH_BYTES, Encoder, encoder
-from gaugecast.llm.files import committed, shared
+from gaugecast.llm.files import committed, one_task_each, shared
 from gaugecast.llm.words import blocks
 
 VOCABULARY = "word_bpe_49k.json"
@@ -185,7 +185,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                     )
 
     files = manifest.select("path", "start", "shard")
-    return files.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return one_task_each(files).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

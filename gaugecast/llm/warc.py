@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from gaugecast import session
 from gaugecast.llm import tables
-from gaugecast.llm.files import committed, shared
+from gaugecast.llm.files import committed, one_task_each, shared
 
 RANGE_BYTES = 32 << 20
 FILE_BYTES = 256 << 20
@@ -198,7 +198,7 @@ def read_archives(manifest: DataFrame) -> DataFrame:
 
     names = {"page_id": "long", "url": "string", "payload_bytes": "long", "payload_digest": "string", "record_type": "string", "refers_to": "long", "html": "string"}
     schema = pa.schema([(n, pa.int64() if k == "long" else pa.string()) for n, k in names.items()])
-    return manifest.select("path").repartition("path").mapInArrow(read, ", ".join(f"{n} {k}" for n, k in names.items()))
+    return one_task_each(manifest.select("path")).mapInArrow(read, ", ".join(f"{n} {k}" for n, k in names.items()))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
