@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.functions import rubric
+
 CLASSES = (0, 1, 2)
 REPORTED_HORIZONS = (1, 6, 12, 24, 48)
+BINS = 10
 
 
 def accuracy(rows: DataFrame, keys: list[str] | None = None, count_name: str = "test_rows") -> DataFrame:
@@ -59,3 +62,34 @@ def macro_f1(rows: DataFrame) -> DataFrame:
 def accuracy_by_horizon(rows: DataFrame, horizons: tuple[int, ...] = REPORTED_HORIZONS) -> DataFrame:
     picked = rows.where(F.col("hours_ahead").isin(*horizons))
     return accuracy(picked, ["site_id", "hours_ahead"], count_name="rows")
+
+
+def calibration(rows: DataFrame) -> DataFrame:
+    """Predicted probabilities against what came true, in ten bins a site, horizon and condition.
+
+    ``rows`` have ``p_poor, p_fair, p_good`` and the class that came true as ``label``.  Bin
+    ``b`` holds probabilities from ``b / 10`` up to the next bin's, and the last one 1 too.
+    Empty bins are kept, with no mean and no share.
+    """
+    keys = ["site_id", "hours_ahead", "condition"]
+    each = [F.struct(F.lit(c).alias("condition"), F.col(f"p_{c.lower()}").alias("p"), (F.col("label") == i).alias("real")) for i, c in enumerate(rubric.CONDITIONS)]
+    long = rows.select("site_id", "hours_ahead", F.explode(F.array(*each)).alias("v")).select("site_id", "hours_ahead", "v.*")
+    reached = [(F.col("p") >= F.lit(b / BINS)).cast("int") for b in range(1, BINS)]  # exact at the edges, unlike p * 10
+    binned = long.groupBy(*keys, sum(reached, F.lit(0)).alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("p").alias("mean_probability"), F.count(F.when(F.col("real"), 1)).alias("hits")
+    )
+    whole = binned.groupBy(*keys).agg(
+        F.sum("rows").alias("test_rows"),
+        F.sum("hits").alias("condition_rows"),
+        F.map_from_entries(F.collect_list(F.struct("bin", F.struct("rows", "mean_probability", "hits")))).alias("bins"),
+    )
+    every = whole.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(BINS - 1)))).withColumn("b", F.try_element_at("bins", F.col("bin")))
+    return every.select(
+        *keys,
+        "bin",
+        F.coalesce("b.rows", F.lit(0).cast("long")).alias("rows"),
+        "b.mean_probability",
+        (F.col("b.hits") / F.col("b.rows")).alias("observed_share"),
+        "test_rows",
+        "condition_rows",
+    )

@@ -51,18 +51,28 @@ def input_names(include_hours_ahead: bool) -> list[str]:
     return base + ([model_spec.HOURS_AHEAD] if include_hours_ahead else [])
 
 
-def with_vector(rows: DataFrame, include_hours_ahead: bool) -> DataFrame:
-    """Adds ``features``: the spec-ordered inputs as a vector, missing values filled."""
+def input_array(rows: DataFrame, include_hours_ahead: bool, without: Column | None = None) -> Column:
+    """The spec-ordered inputs as an array, missing values filled.
+
+    ``without`` is the position of an input to treat as missing, or NULL for none.
+    """
     arr = model_spec.feature_vector(rows, include_hours_ahead)
     cats = [F.lit(p) for p in CATEGORY_POSITIONS]
 
     def fill(x: Column, i: Column) -> Column:
         v = F.nanvl(x, F.lit(None).cast("double"))
+        if without is not None:
+            v = F.when(~without.eqNullSafe(i), v)
         return F.when(i.isin(*cats), F.coalesce(v, F.lit(MISSING_LEVEL))).otherwise(
             F.coalesce(v, F.lit(MISSING_VALUE))
         )
 
-    out = rows.withColumn("features", array_to_vector(F.transform(arr, fill)))
+    return F.transform(arr, fill)
+
+
+def with_vector(rows: DataFrame, include_hours_ahead: bool) -> DataFrame:
+    """Adds ``features``: the spec-ordered inputs as a vector, missing values filled."""
+    out = rows.withColumn("features", array_to_vector(input_array(rows, include_hours_ahead)))
     return out.withMetadata("features", vector_metadata(input_names(include_hours_ahead)))
 
 
@@ -85,13 +95,20 @@ def fit(train_rows: DataFrame, params: dict | None = None) -> OneVsRestModel:
 def probabilities(model: OneVsRestModel, rows: DataFrame) -> DataFrame:
     """Adds ``p_poor, p_fair, p_good`` (unrounded) and ``prediction`` (0, 1, 2, ties low)."""
     scored = model.transform(rows)
-    margins = vector_to_array(F.col("rawPrediction"))
-    logistic = F.transform(margins, lambda m: F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m)))
+    return with_probabilities(scored.select(*rows.columns, vector_to_array(F.col("rawPrediction")).alias("margins")))
+
+
+def with_probabilities(scored: DataFrame) -> DataFrame:
+    """Probabilities and prediction in place of ``margins``, which has one number a class.
+
+    Classes above the largest label seen in training have no trees and get probability 0.
+    """
+    logistic = F.transform("margins", lambda m: F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * m)))
     total = F.aggregate(logistic, F.lit(0.0), lambda acc, x: acc + x)
     probs = F.transform(logistic, lambda x: x / total)
     out = scored.withColumn("_p", probs).select(
-        *rows.columns,
-        *[F.col("_p")[i].alias(f"p_{c.lower()}") for i, c in enumerate(rubric.CONDITIONS)],
+        *[c for c in scored.columns if c != "margins"],
+        *[F.coalesce(F.get("_p", F.lit(i)), F.lit(0.0)).alias(f"p_{c.lower()}") for i, c in enumerate(rubric.CONDITIONS)],
     )
     best = argmax_first([F.col("p_poor"), F.col("p_fair"), F.col("p_good")])
     return out.withColumn("prediction", (best - 1).cast("int"))

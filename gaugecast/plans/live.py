@@ -44,11 +44,11 @@ def in_live_window(ts: F.Column, as_of: str) -> F.Column:
     return (ts <= t) & F.to_date(ts).between(first_day, last_day)
 
 
-def known_inputs(spark: SparkSession, data_dir: str, as_of: str | None) -> tuple[Inputs, str]:
+def known_inputs(spark: SparkSession, data_dir: str, as_of: str | None, long_record: bool = False) -> tuple[Inputs, str]:
     """Inputs whose readings are those received by ``as_of``."""
-    base = Inputs(spark, data_dir)
+    base = Inputs(spark, data_dir, long_record=long_record)
     t = resolve_as_of(base, as_of)
-    return Inputs(spark, data_dir, readings.known_as_of(base.readings, t)), t
+    return Inputs(spark, data_dir, readings.known_as_of(base.readings, t), long_record=long_record), t
 
 
 def window_rows(inp: Inputs, as_of: str) -> DataFrame:

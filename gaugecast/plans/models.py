@@ -16,8 +16,9 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.ml.classification import OneVsRestModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +27,7 @@ from gaugecast.ml import metrics
 from gaugecast.ml import models as M
 from gaugecast.ml import spec as model_spec
 from gaugecast.ml.spec import DEFAULT_TEST_START
+from gaugecast.ml.trees import margins, saved_trees
 from gaugecast.operators import features as feat
 from gaugecast.operators import horizons
 from gaugecast.plans import training
@@ -244,47 +246,31 @@ class ModelSet:
 
     # ---------------------------------------------------------------- scoring
 
-    def score(self, rows: DataFrame, keep: list[str], name: str) -> DataFrame:
-        """Probabilities and class for ``rows`` of every site with a model.
+    def score(self, rows: DataFrame, keep: list[str], name: str, part: Column | None = None) -> DataFrame:
+        """Probabilities and class for ``rows`` of every site with a model, all sites in one pass.
 
-        ``rows`` (with ``features``) are written once partitioned by site, then
-        each site's model scores only its own partition.
+        ``rows`` have ``features`` as an array.  The result is stored, so that what builds on
+        it doesn't score again.  ``part`` cuts a site's rows where one task can't hold them.
         """
+        trees = saved_trees(self.spark, self.path("model")).join(self.summary().select("site_id"), "site_id", "left_semi")
+        picked = rows.select(*dict.fromkeys(["site_id", *keep, "features"]))
+        scored = M.with_probabilities(margins(picked, trees, part))
         out = session.run_folder(self.spark, name)
-        picked = rows.select(*dict.fromkeys(["site_id"] + keep + ["features"]))
-        picked.write.mode("overwrite").partitionBy("site_id").parquet(f"{out}/inputs")
-        staged = self.spark.read.schema(picked.schema).parquet(f"{out}/inputs").withMetadata(
-            "features", M.vector_metadata(M.input_names(self.include_hours_ahead))
-        )
-        present = {r["site_id"] for r in staged.select("site_id").distinct().collect()}
-        sites = [s for s in self.trained_sites() if s in present]
-
-        def run(site_id: int) -> None:
-            part = staged.where(F.col("site_id") == F.lit(site_id))
-            scored = M.probabilities(self.load(site_id), part)
-            scored.select(*keep, "p_poor", "p_fair", "p_good", "prediction").write.mode("overwrite").parquet(
-                f"{out}/scored/site_id={site_id}"
-            )
-
-        with ThreadPoolExecutor(max_workers=max(1, min(MAX_PARALLEL_FITS, len(sites)))) as pool:
-            list(pool.map(run, sites))
-        if not sites:
-            schema = staged.drop("features").schema
-            empty = self.spark.createDataFrame([], schema)
-            return empty.select(
-                "site_id", *keep, *[F.lit(None).cast("double").alias(p) for p in ("p_poor", "p_fair", "p_good")],
-                F.lit(None).cast("int").alias("prediction"),
-            )
-        scored = self.spark.read.parquet(f"{out}/scored")
-        return scored.withColumn("site_id", F.col("site_id").cast("long"))
+        scored.write.parquet(out)
+        return self.spark.read.schema(scored.schema).parquet(out)
 
 
 # ------------------------------------------------------------------ jobs
 
 
-def train_condition_models(spark: SparkSession, data_dir: str, test_start: str = DEFAULT_TEST_START) -> DataFrame:
-    """Fit, evaluate and save one model per site with training and test rows."""
-    return ModelSet(spark, data_dir, test_start).train()
+def train_condition_models(
+    spark: SparkSession, data_dir: str, test_start: str = DEFAULT_TEST_START, params: dict | None = None, long_record: bool = False
+) -> DataFrame:
+    """Fit, evaluate and save one model per site with training and test rows.
+
+    ``params`` are settings of the boosted trees, such as ``maxIter`` and ``maxDepth``.
+    """
+    return ModelSet(spark, data_dir, test_start, params=params, long_record=long_record).train()
 
 
 def train_classifier(spark: SparkSession, data_dir: str, test_start: str = DEFAULT_TEST_START) -> DataFrame:
@@ -294,11 +280,22 @@ def train_classifier(spark: SparkSession, data_dir: str, test_start: str = DEFAU
 
 def predict_holdout(spark: SparkSession, data_dir: str, test_start: str = DEFAULT_TEST_START) -> DataFrame:
     ms = ModelSet(spark, data_dir, test_start).ensure()
-    test = ms.stored_inputs().where(F.col("split") == "test")
-    scored = ms.score(test, ["ts", "hours_ahead", "label"], "holdout-predictions")
+    test = ms.stored_inputs().where(F.col("split") == "test").withColumn("features", vector_to_array("features"))
+    scored = ms.score(test, ["ts", "hours_ahead", "label"], "holdout-predictions", F.date_trunc("week", "ts"))
     return scored.select("site_id", "ts", "hours_ahead", F.col("label").cast("int"), F.col("prediction").cast("int"))
 
 
+def model_calibration(
+    spark: SparkSession, data_dir: str, test_start: str = DEFAULT_TEST_START, params: dict | None = None
+) -> DataFrame:
+    """How often each condition came true where the models of the long record gave it a probability.
+
+    By site, hours ahead, condition and tenth of probability, over the test rows.
+    """
+    ms = ModelSet(spark, data_dir, test_start, params=params, long_record=True).ensure()
+    return metrics.calibration(ms.holdout())
+
+
 def top_features(spark: SparkSession, data_dir: str, test_start: str = DEFAULT_TEST_START) -> DataFrame:
     return ModelSet(spark, data_dir, test_start).ensure().top_features()
 

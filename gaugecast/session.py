@@ -83,6 +83,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move the one file that ``source`` matches to ``target``, in place of what is there, in one step."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    place = hadoop.Path(target)
+    fs = place.getFileSystem(conf)
+    (found,) = fs.globStatus(hadoop.Path(source))
+    fs.mkdirs(place.getParent())
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    place = fs.makeQualified(place)
+    hadoop.FileContext.getFileContext(place.toUri(), conf).rename(found.getPath(), place, overwrite)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this run created itself (never a caller's path)."""
     jvm = spark.sparkContext._jvm

@@ -66,3 +66,9 @@ def test_two_class_training_still_gives_three_probabilities(spark, planted):
     model = M.fit(planted.where("label <> 1"), {"maxIter": 5, "maxDepth": 2})
     (r,) = M.probabilities(model, planted.limit(1)).collect()
     assert r["p_poor"] + r["p_fair"] + r["p_good"] == pytest.approx(1.0)
+
+
+def test_classes_above_the_last_one_trained_get_probability_zero(spark, planted):
+    model = M.fit(planted.where("label < 2"), {"maxIter": 3, "maxDepth": 2})
+    for r in M.probabilities(model, planted.limit(20)).collect():
+        assert r["p_good"] == 0.0 and r["p_poor"] + r["p_fair"] == pytest.approx(1.0) and r["prediction"] < 2
