@@ -45,18 +45,19 @@ def confusion_matrix(rows: DataFrame) -> DataFrame:
     )
 
 
-def macro_f1(rows: DataFrame) -> DataFrame:
+def macro_f1(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Plain mean over classes seen among a site's labels or predictions of 2tp / (2tp + fp + fn)."""
+    keys = keys or ["site_id"]
     per_class = rows.select(
-        "site_id", F.explode(F.array(*[F.lit(c) for c in CLASSES])).alias("c"), "label", "prediction"
-    ).groupBy("site_id", "c").agg(
+        *keys, F.explode(F.array(*[F.lit(c) for c in CLASSES])).alias("c"), "label", "prediction"
+    ).groupBy(*keys, "c").agg(
         F.count(F.when((F.col("label") == F.col("c")) & (F.col("prediction") == F.col("c")), 1)).alias("tp"),
         F.count(F.when((F.col("label") != F.col("c")) & (F.col("prediction") == F.col("c")), 1)).alias("fp"),
         F.count(F.when((F.col("label") == F.col("c")) & (F.col("prediction") != F.col("c")), 1)).alias("fn"),
     )
     seen = per_class.where(F.col("tp") + F.col("fp") + F.col("fn") > 0)
     f1 = (2.0 * F.col("tp")) / (2.0 * F.col("tp") + F.col("fp") + F.col("fn"))
-    return seen.groupBy("site_id").agg(F.avg(f1).alias("macro_f1"))
+    return seen.groupBy(*keys).agg(F.avg(f1).alias("macro_f1"))
 
 
 def accuracy_by_horizon(rows: DataFrame, horizons: tuple[int, ...] = REPORTED_HORIZONS) -> DataFrame:

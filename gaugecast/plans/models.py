@@ -172,12 +172,16 @@ class ModelSet:
 
     # ---------------------------------------------------------------- training
 
-    def fit_site(self, site_id: int, weights: DataFrame) -> tuple[int, list[float]]:
+    def choose_settings(self, sites: list[int]) -> dict[int, dict]:
+        """Settings of the trees for each site that doesn't take those of the whole set."""
+        return {}
+
+    def fit_site(self, site_id: int, weights: DataFrame, params: dict) -> tuple[int, list[float]]:
         rows = self.stored_inputs().where(F.col("site_id") == F.lit(site_id))
         train = rows.where(F.col("split") == "train").join(
             weights.where(F.col("site_id") == F.lit(site_id)).select("label", "weight"), "label"
         )
-        model = M.fit(train, self.params)
+        model = M.fit(train, params)
         model.write().overwrite().save(self.model_path(site_id))
         test = rows.where(F.col("split") == "test")
         scored = M.probabilities(model, test).select(
@@ -197,8 +201,10 @@ class ModelSet:
         weights.write.mode("overwrite").parquet(self.path("weights"))
         weights = self.spark.read.parquet(self.path("weights"))
 
+        chosen = self.choose_settings([s for s, _ in sites])
+
         with ThreadPoolExecutor(max_workers=max(1, min(MAX_PARALLEL_FITS, len(sites)))) as pool:
-            fitted = list(pool.map(lambda s: self.fit_site(s[0], weights), sites))
+            fitted = list(pool.map(lambda s: self.fit_site(s[0], weights, {**self.params, **chosen.get(s[0], {})}), sites))
 
         names = {s: model_spec.FEATURES[r] + ([model_spec.HOURS_AHEAD] if self.include_hours_ahead else [])
                  for s, r in sites}
