@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gaugecast.functions import rubric
 from gaugecast.ml import metrics
@@ -70,10 +71,9 @@ def test_driving_factors_agree_with_the_saved_model(spark, small_dir, trained):
     names = training.read_specs(spark, trained.root).where(F.col("site_id") == site).first()["feature_columns"][:-1]
     assert set(mine) == {n for n in names if anchor[n] is not None}
 
-    row = spark.createDataFrame([anchor], rows.schema).withColumn("without", F.lit(""))
-    for name in mine:
-        row = row.unionByName(row.where("without = ''").withColumn(name, F.lit(None).cast(rows.schema[name].dataType)).withColumn("without", F.lit(name)))
-    scored = M.probabilities(trained.load(site), M.with_vector(spark.createDataFrame(row.collect(), row.schema), True)).collect()
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema.fields] + [T.StructField("without", T.StringType())])
+    each = [{**anchor.asDict(), **({name: None} if name else {}), "without": name} for name in ("", *mine)]
+    scored = M.probabilities(trained.load(site), M.with_vector(spark.createDataFrame(each, schema), True)).collect()
     chances = {r["without"]: [r[p] for p in forecast.PROBABILITIES] for r in scored}
     (best,) = (r["prediction"] for r in scored if not r["without"])
     whole = chances[""]
