@@ -62,6 +62,8 @@ MAX_PARALLEL_FITS = 4
 class ModelSet:
     """Where one family of per-site models lives and how its inputs are built."""
 
+    added_inputs: list[str] = []  # inputs after those of every model, see ``with_features``
+
     def __init__(
         self,
         spark: SparkSession,
@@ -107,7 +109,7 @@ class ModelSet:
 
     def stored_inputs(self) -> DataFrame:
         df = self.spark.read.schema(STORED_SCHEMA).parquet(self.path("inputs")).select(*STORED_INPUTS)
-        names = M.input_names(self.include_hours_ahead)
+        names = M.input_names(self.include_hours_ahead) + self.added_inputs
         return df.withMetadata("features", M.vector_metadata(names))
 
     def eligible_sites(self, inp: Inputs) -> DataFrame:
@@ -132,7 +134,7 @@ class ModelSet:
         rows = horizons.expand(horizons.indexed(labelled), INPUT_COLUMNS, hours=self.hours)
         spec = training.spec_frame(inp, self.test_start)
         rows = training.with_spec(rows, spec, inp.site_info.select("site_id", "rubric"))
-        rows = M.with_vector(rows, self.include_hours_ahead)
+        rows = self.with_features(rows)
         out = rows.select(
             "site_id",
             horizons.split_of(F.col("ts"), self.test_start).alias("split"),
@@ -147,6 +149,9 @@ class ModelSet:
         ).parquet(self.path("inputs"))
         training.write_specs(self.own_spec(spec), self.root)
 
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        return M.with_vector(rows, self.include_hours_ahead)
+
     def own_spec(self, spec: DataFrame) -> DataFrame:
         """``spec`` with the horizon and inputs that these models have."""
         if self.hours:
@@ -206,7 +211,7 @@ class ModelSet:
         with ThreadPoolExecutor(max_workers=max(1, min(MAX_PARALLEL_FITS, len(sites)))) as pool:
             fitted = list(pool.map(lambda s: self.fit_site(s[0], weights, {**self.params, **chosen.get(s[0], {})}), sites))
 
-        names = {s: model_spec.FEATURES[r] + ([model_spec.HOURS_AHEAD] if self.include_hours_ahead else [])
+        names = {s: model_spec.FEATURES[r] + ([model_spec.HOURS_AHEAD] if self.include_hours_ahead else []) + self.added_inputs
                  for s, r in sites}
         imp_rows = [(s, names[s][i], float(v)) for s, imps in fitted for i, v in enumerate(imps)]
         imp = self.spark.createDataFrame(imp_rows, "site_id bigint, feature string, importance double")
