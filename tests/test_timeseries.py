@@ -156,3 +156,12 @@ def test_time_filters_reach_the_scan_of_readings(spark, small_dir):
     rows = readings.current_values(tables.load(spark, small_dir, "gauge_readings")).where("ts > timestamp'2025-12-01'")
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(ts," in plan and "SortAggregate" not in plan
+
+
+def test_work_of_a_row_does_not_grow_with_the_look_back(spark):
+    """A frame that starts at a fixed distance would be summed anew for every row."""
+    rows = spark.range(10).selectExpr("1L AS site_id", "timestamp_seconds(id * 900) AS ts", "double(id) AS x")
+    w = ts_ops.margin_window("site_id", "ts")
+    means = ts_ops.with_time_margin(rows, "site_id", "ts", ts_ops.DAY_US).select(ts_ops.trailing_mean("x", ts_ops.DAY_US, w))
+    plan = means._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("specifiedwindowframe") == plan.count("specifiedwindowframe(RangeFrame, unboundedpreceding$()") > 0
