@@ -8,16 +8,24 @@ null; rows that share one share their fate.  Without documents, every stage retu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast import session
 from gaugecast.llm import decontamination, fertility, mixing, near_duplicates, tables, token_files
 
 
+def _number(docs: DataFrame) -> Column:
+    """The id, or a number made from the text where it is null.
+
+    Such numbers are 2**62 or more, so that of near duplicates one with an id is kept.
+    """
+    return F.coalesce(docs["doc_id"], F.xxhash64(docs["text"]).bitwiseAND(2**62 - 1) + F.lit(2**62))
+
+
 def _named(docs: DataFrame) -> DataFrame:
-    """``doc_id, text``, with a number made from the text where the id is null."""
-    return docs.select(F.coalesce("doc_id", F.xxhash64("text")).alias("doc_id"), "text")
+    """``doc_id, text``, without null ids."""
+    return docs.select(_number(docs).alias("doc_id"), "text")
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -25,7 +33,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     folder = session.run_folder(docs.sparkSession, "dropped")
     ids.select(F.col("doc_id").alias("_dropped")).distinct().write.parquet(folder)
     dropped = docs.sparkSession.read.schema("_dropped long").parquet(folder)
-    return docs.join(dropped, F.coalesce(docs["doc_id"], F.xxhash64(docs["text"])) == dropped["_dropped"], "left_anti")
+    return docs.join(dropped, _number(docs) == dropped["_dropped"], "left_anti")
 
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
