@@ -9,14 +9,16 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugecast.llm import chat, decontamination, fertility, mixing, near_duplicates, repeats, substrings, tables, token_counts, token_files, warc
+from gaugecast.llm import chat, decontamination, fertility, mixing, near_duplicates, repeats, sketch, substrings, tables, token_counts, token_files, warc, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, low string"
@@ -56,6 +58,27 @@ def test_passages_seen_earlier_go(docs, rows):
         assert tuple(got[i]) == (i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))
 
 
+def test_hashing_a_large_batch_takes_little_memory():
+    column = pa.array([random.Random(i).randbytes(2000).hex() for i in range(1000)])
+    tracemalloc.start()
+    for _, _, block in words.blocks(column):
+        at, low, high = repeats._anchors(block, repeats.WIDTH, repeats.REACH)
+        words.span_sums(block.data, low, high + repeats.WIDTH)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 48 << 20
+
+
+def test_merging_a_sketch_holds_one_block_at_a_time():
+    once, again = (np.array(x, np.uint16).tobytes() for x in ([3, 7], [7]))
+    parts = pa.record_batch([pa.array(np.repeat(np.arange(1000), 2), pa.int32()), *(pa.array([x] * 2000, pa.binary()) for x in (once, again))], names=["block", "seen", "repeated"])
+    tracemalloc.start()
+    merged = {block: np.frombuffer(cells, np.uint16).tolist() for b in sketch._merge(iter([parts])) for block, cells in zip(*(c.to_pylist() for c in b.columns))}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert merged == dict.fromkeys(range(1000), [3, 7]) and peak < 8 << 20
+
+
 def test_repeated_strings_go_everywhere(docs, rows):
     got = by_id(repeats.cut_repeats(docs, log2_cells=20))
     data = {i: (t or "").encode() for i, t, *_ in rows}
