@@ -31,7 +31,8 @@ from gaugecast.llm.words import TextBlock, blocks, covered, mix, sliding, span_h
 WIDTH = 20
 RUN = 8
 
-_FIRST_PLACE = 1 << 32  # more than any text has words
+_PLACE_BITS = 30  # a text of 2 GB has no more words
+_PLACES = 1 << _PLACE_BITS
 
 
 def _word_hashes(block: TextBlock) -> np.ndarray:
@@ -45,6 +46,24 @@ def _representatives(block: TextBlock, words: np.ndarray, width: int) -> tuple[n
     return runs, sliding(np.minimum, runs, width - min(RUN, width) + 1), block.windows_inside(width)
 
 
+def _first_places(found: DataFrame, no_id: int, narrow: bool) -> DataFrame:
+    """``doc, place`` of each window's first place.
+
+    One number orders places by document and position, which keeps the aggregate hash-based:
+    a long where the ids, counted from ``no_id``, are ``narrow`` enough, and else a slower decimal.
+    """
+    if narrow:
+        rank = F.shiftleft(F.col("doc") - F.lit(no_id), _PLACE_BITS).bitwiseOR(F.col("place"))
+        doc, place = F.shiftright("rank", _PLACE_BITS) + F.lit(no_id), F.col("rank").bitwiseAND(_PLACES - 1)
+    else:
+        rank = F.col("doc").cast("decimal(20,0)") * F.lit(_PLACES).cast("decimal(11,0)") + F.col("place")
+        rank = rank.cast("decimal(38,0)")
+        place = F.pmod("rank", F.lit(_PLACES).cast("decimal(38,0)"))
+        doc = ((F.col("rank") - place) / F.lit(_PLACES).cast("decimal(11,0)")).cast("long")
+    firsts = found.groupBy("k1", "k2").agg(F.min(rank).alias("rank"))
+    return firsts.select(doc.alias("doc"), place.cast("int").alias("place"))
+
+
 def dedup_substrings(docs: DataFrame, width: int = WIDTH, log2_cells: int = sketch.LOG2_CELLS) -> DataFrame:
     """Texts without repeated passages: ``doc_id, n_words, n_removed, text``.
 
@@ -54,6 +73,9 @@ def dedup_substrings(docs: DataFrame, width: int = WIDTH, log2_cells: int = sket
     is returned, cut alike.  An empty table gives no rows.
     """
     docs = docs.select("doc_id", "text")
+    lowest, highest = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    narrow = lowest is None or (highest - lowest + 1 < 1 << 63 - _PLACE_BITS and lowest > -(1 << 63))
+    no_id = (lowest or 0) - 1 if narrow else -(1 << 63)  # stands for null, before all others
 
     def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, _, block in blocks(batch["text"]):
@@ -76,7 +98,7 @@ def dedup_substrings(docs: DataFrame, width: int = WIDTH, log2_cells: int = sket
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = np.asarray(batch["doc_id"].fill_null(-(1 << 63)))
+            ids = np.asarray(batch["doc_id"].fill_null(no_id))
             for first, _, block in blocks(batch["text"]):
                 words, at = candidates(block)
                 keys = [window_hashes(words, width, seed)[at] for seed in (0, 1)]
@@ -91,16 +113,9 @@ def dedup_substrings(docs: DataFrame, width: int = WIDTH, log2_cells: int = sket
                 )
 
     found = docs.mapInArrow(places, "k1 long, k2 long, doc long, place long")
-    # One number orders places by document and position, which keeps the aggregate hash-based.
-    rank = F.col("doc").cast("decimal(20,0)") * F.lit(_FIRST_PLACE).cast("decimal(11,0)") + F.col("place")
-    firsts = found.groupBy("k1", "k2").agg(F.min(rank.cast("decimal(38,0)")).alias("rank"))
-    place = F.pmod("rank", F.lit(_FIRST_PLACE).cast("decimal(38,0)"))
-    firsts = firsts.select(
-        ((F.col("rank") - place) / F.lit(_FIRST_PLACE).cast("decimal(11,0)")).cast("long").alias("doc"),
-        place.cast("int").alias("place"),
-    )
+    firsts = _first_places(found, no_id, narrow)
     firsts = firsts.groupBy("doc").agg(F.collect_list("place").alias("firsts"))
-    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    key = F.coalesce("doc_id", F.lit(no_id))
     joined = docs.join(firsts, key == firsts["doc"], "left").select("doc_id", "text", "firsts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,6 +58,16 @@ def test_passages_seen_earlier_go(docs, rows):
         assert tuple(got[i]) == (i, len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))
 
 
+@pytest.mark.parametrize("step, exact", [(1, False), (1 << 61, True)])
+def test_first_places_are_found_for_close_and_distant_ids(spark, capsys, step, exact):
+    passage = " ".join(f"w{i}" for i in range(25))
+    texts = {None: f"a {passage}", -step: f"b {passage} c", step: f"d {' '.join(f'v{i}' for i in range(30))}", 2 * step: f"{passage} e {passage}"}
+    cut = substrings.dedup_substrings(spark.createDataFrame([*texts.items()], "doc_id long, text string"), log2_cells=20)
+    assert {r["doc_id"]: r["text"] for r in cut.collect()} == texts | {-step: "b c", 2 * step: "e"}
+    cut.explain()
+    assert ("decimal" in capsys.readouterr().out) == exact  # decimals cost time, so only ids that need them get them
+
+
 def test_hashing_a_large_batch_takes_little_memory():
     column = pa.array([random.Random(i).randbytes(2000).hex() for i in range(1000)])
     tracemalloc.start()
