@@ -65,6 +65,7 @@ def held(kind: str, path: str, build: Callable[[], Any]) -> Any:
     if (kind, path) not in _held:
         free_memory()
         _held[kind, path] = build()
+        release_memory()  # reading a vocabulary file takes much more than what is kept of it
     return _held[kind, path]
 
 
@@ -74,6 +75,11 @@ def free_memory() -> None:
     Workers outlive their tasks, so tasks that need no vocabulary call this.
     """
     _held.clear()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Returns freed memory to the system."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc keeps freed memory otherwise
     if trim is not None:
